@@ -1,0 +1,22 @@
+"""Execution indicators against their reference SQL and hand-worked rows."""
+
+from decimal import Decimal
+
+import pytest
+
+from spendlens.operators import execution
+from spendlens.plans import indicators
+from spendlens.reference_sql import reference_sql
+from tests.compare import assert_same_rows, duckdb_over
+
+
+@pytest.mark.parametrize(
+    "name, job",
+    [
+        ("execution_rate", indicators.execution_rate_job),
+    ],
+)
+def test_matches_reference_sql(spark, medium_dir, name, job):
+    got = job(spark, medium_dir).collect()
+    want = duckdb_over(medium_dir).execute(reference_sql(name)).fetchall()
+    assert_same_rows(got, want)
