@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import execution
+from spendlens.operators import composition, execution, per_capita
 from spendlens.operators.ledger import load_expense_lines
 from spendlens.plans import defaults
 from spendlens.sources.tables import read_table
@@ -183,3 +183,132 @@ def function_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rate_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of execution rates per year and function."""
     return execution.approx_rate_quantiles(ledger_of(spark, tables_dir))
+
+
+def _focus_year(ledger, year, focus):
+    year = defaults.reference_year(ledger) if year is None else year
+    focus = defaults.focus_entity(ledger) if focus is None else focus
+    return year, focus
+
+
+def per_capita_job(
+    spark: SparkSession, tables_dir: str, year: int | None = None, functions: list[str] | None = None
+) -> DataFrame:
+    """Paid per inhabitant for every function of the reference year."""
+    ledger = ledger_of(spark, tables_dir)
+    year = defaults.reference_year(ledger) if year is None else year
+    functions = defaults.function_names(ledger, year) if functions is None else functions
+    return per_capita.per_capita(ledger, year, functions)
+
+
+def per_capita_rank_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int | None = None,
+    functions: list[str] | None = None,
+    focus: str | None = None,
+) -> DataFrame:
+    """Position of every entity per function by paid per inhabitant."""
+    ledger = ledger_of(spark, tables_dir)
+    year = defaults.reference_year(ledger) if year is None else year
+    functions = defaults.function_names(ledger, year) if functions is None else functions
+    return per_capita.per_capita_rank(ledger, year, functions, focus)
+
+
+def _trend_parameters(ledger, year_from, year_to, focus, functions):
+    first, last = defaults.year_span(ledger)
+    year_from = first if year_from is None else year_from
+    year_to = last if year_to is None else year_to
+    focus = defaults.focus_entity(ledger) if focus is None else focus
+    functions = defaults.function_names(ledger, year_from, year_to) if functions is None else functions
+    return year_from, year_to, focus, functions
+
+
+def per_capita_trend_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    focus: str | None = None,
+    functions: list[str] | None = None,
+) -> DataFrame:
+    """Focus against mean paid per inhabitant, per year and function, over all years."""
+    ledger = ledger_of(spark, tables_dir)
+    return per_capita.per_capita_trend(ledger, *_trend_parameters(ledger, year_from, year_to, focus, functions))
+
+
+def per_capita_gap_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    focus: str | None = None,
+    functions: list[str] | None = None,
+) -> DataFrame:
+    """Percentage gap between focus and mean paid per inhabitant, per year and function."""
+    ledger = ledger_of(spark, tables_dir)
+    return per_capita.per_capita_gap(ledger, *_trend_parameters(ledger, year_from, year_to, focus, functions))
+
+
+def spend_composition_job(
+    spark: SparkSession, tables_dir: str, year: int | None = None, focus: str | None = None, level: int = 2
+) -> DataFrame:
+    """Split of the focus entity's paid money across subfunctions (level 2) or functions (level 1)."""
+    ledger = ledger_of(spark, tables_dir)
+    year, focus = _focus_year(ledger, year, focus)
+    return composition.spend_composition(ledger, year, focus, level)
+
+
+def function_share_job(
+    spark: SparkSession, tables_dir: str, year: int | None = None, function: str | None = None
+) -> DataFrame:
+    """Weight of one function in every entity's paid money."""
+    ledger = ledger_of(spark, tables_dir)
+    year, focus, function = _drill_down_parameters(ledger, year, None, function)
+    return composition.function_share(ledger, year, function)
+
+
+def share_difference_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int | None = None,
+    function: str | None = None,
+    focus: str | None = None,
+    other: str | None = None,
+) -> DataFrame:
+    """Share of one function: the focus entity against the second busiest entity."""
+    ledger = ledger_of(spark, tables_dir)
+    year, focus, function = _drill_down_parameters(ledger, year, focus, function)
+    other = defaults.busiest_entities(ledger, 2)[-1] if other is None else other
+    return composition.share_difference(ledger, year, function, focus, other)
+
+
+def share_trend_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    focus: str | None = None,
+    function: str | None = None,
+) -> DataFrame:
+    """One function's share over all years: the focus entity against the mean."""
+    ledger = ledger_of(spark, tables_dir)
+    first, last = defaults.year_span(ledger)
+    year_from = first if year_from is None else year_from
+    year_to = last if year_to is None else year_to
+    _, focus, function = _drill_down_parameters(ledger, None, focus, function)
+    return composition.share_trend(ledger, year_from, year_to, focus, function)
+
+
+def focus_diagnostic_job(
+    spark: SparkSession,
+    tables_dir: str,
+    year: int | None = None,
+    focus: str | None = None,
+    functions: list[str] | None = None,
+) -> DataFrame:
+    """Rate, per-capita spending and share of the focus entity beside the means, per function."""
+    ledger = ledger_of(spark, tables_dir)
+    year, focus = _focus_year(ledger, year, focus)
+    functions = defaults.function_names(ledger, year) if functions is None else functions
+    return composition.focus_diagnostic(ledger, year, focus, functions)
