@@ -1,5 +1,6 @@
 """Order-insensitive comparison of Spark results with reference rows."""
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -14,6 +15,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.01"))
     if isinstance(v, (list, tuple)):
