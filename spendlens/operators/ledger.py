@@ -124,3 +124,45 @@ def orphan_subfunctions(ledger: DataFrame) -> DataFrame:
         )
         .select("account", "function_code", "line_count", "entity_count", "years")
     )
+
+
+def typed_archive_lines(scanned: DataFrame) -> DataFrame:
+    """Type the raw text fields of scanned archive lines (see ``zip_csv_scan``).
+
+    ``entity_code`` and ``population`` lose their ``.`` separators and become
+    bigint when only digits remain; ``amount`` is parsed as Brazilian money.
+    """
+    return scanned.select(
+        "archive_path",
+        "member",
+        "line_no",
+        "fiscal_year",
+        F.col("institution").alias("entity"),
+        parse_digits(F.col("entity_code")).alias("entity_code"),
+        "state",
+        parse_digits(F.col("population")).alias("population"),
+        "stage",
+        "account",
+        parse_amount(F.col("amount")).alias("amount"),
+        classify_account(F.col("account")).alias("account_type"),
+        function_code(F.col("account")).alias("function_code"),
+    )
+
+
+ARCHIVE_LEDGER_COLUMNS = [
+    "archive_path",
+    "member",
+    "line_no",
+    "fiscal_year",
+    "entity",
+    "entity_code",
+    "state",
+    "population",
+    "stage",
+    "account",
+    "amount",
+    "account_type",
+    "function_code",
+    "function_name",
+    "subfunction_name",
+]
