@@ -4,12 +4,20 @@ Every function here returns a ``Column`` built from Spark's built-in
 functions, so it runs inside whole-stage code generation on the executors.
 """
 
-from spendlens.functions.accounts import account_code, classify_account, function_code
+from spendlens.functions.accounts import (
+    account_code,
+    account_type_of,
+    classify_account,
+    function_code,
+    function_code_of,
+)
 from spendlens.functions.names import matches_focus, short_entity_name
 from spendlens.functions.numbers import parse_amount, parse_digits, percent, round_half_away
 
 __all__ = [
     "account_code",
+    "account_type_of",
+    "function_code_of",
     "classify_account",
     "function_code",
     "matches_focus",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendlens.schema import MONEY
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around amounts: space, tab, LF, VT, FF, CR.
+_EDGE_SPACE = " \t\n\u000b\f\r"
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DIGITS = r"^[0-9]+\z"
 
@@ -20,14 +21,14 @@ def parse_amount(text: Column) -> Column:
     step from the exact decimal; more than 16 integer digits give NULL.
     ``'1.234,56'`` -> 1234.56, ``'-3,5'`` -> -3.50, ``'abc'`` -> NULL.
     """
-    cleaned = F.translate(F.regexp_replace(text, _EDGE_SPACE, ""), ",.", ".")
+    cleaned = F.translate(F.btrim(text, F.lit(_EDGE_SPACE)), ",.", ".")
     exact = cleaned.try_cast("decimal(38,2)")
     return F.when(cleaned.rlike(_PLAIN_DECIMAL), exact.try_cast(MONEY))
 
 
 def parse_digits(text: Column) -> Column:
     """Digit text with optional ``.`` group separators to bigint, else NULL."""
-    digits = F.regexp_replace(text, r"\.", "")
+    digits = F.translate(text, ".", "")
     return F.when(digits.rlike(_DIGITS), digits.try_cast("bigint"))
 
 

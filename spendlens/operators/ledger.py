@@ -9,7 +9,7 @@ indicator first filters on ``account_type``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import classify_account, function_code, parse_amount, parse_digits
+from spendlens.functions import account_code, account_type_of, function_code_of, parse_amount, parse_digits
 from spendlens.schema import FUNCTION, LEDGER_COLUMNS, SUBFUNCTION
 
 
@@ -20,7 +20,7 @@ def typed_lines(expense_lines: DataFrame) -> DataFrame:
     Unicode normalisation).  ``population`` and ``amount`` are parsed from
     their locale-formatted text, ``fiscal_year`` comes from the folder name.
     """
-    return expense_lines.select(
+    staged = expense_lines.select(
         "delivery_id",
         "line_no",
         F.col("year_folder").try_cast("int").alias("fiscal_year"),
@@ -31,8 +31,18 @@ def typed_lines(expense_lines: DataFrame) -> DataFrame:
         "stage",
         "account",
         parse_amount(F.col("amount")).alias("amount"),
-        classify_account(F.col("account")).alias("account_type"),
-        function_code(F.col("account")).alias("function_code"),
+        account_code(F.col("account")).alias("code"),
+    )
+    return _classified(staged)
+
+
+def _classified(staged: DataFrame) -> DataFrame:
+    """Replace the staged ``code`` column by ``account_type`` and ``function_code``."""
+    columns = [c for c in staged.columns if c != "code"]
+    return staged.select(
+        *columns,
+        account_type_of(F.col("account"), F.col("code")).alias("account_type"),
+        function_code_of(F.col("code")).alias("function_code"),
     )
 
 
@@ -132,7 +142,7 @@ def typed_archive_lines(scanned: DataFrame) -> DataFrame:
     ``entity_code`` and ``population`` lose their ``.`` separators and become
     bigint when only digits remain; ``amount`` is parsed as Brazilian money.
     """
-    return scanned.select(
+    staged = scanned.select(
         "archive_path",
         "member",
         "line_no",
@@ -144,9 +154,9 @@ def typed_archive_lines(scanned: DataFrame) -> DataFrame:
         "stage",
         "account",
         parse_amount(F.col("amount")).alias("amount"),
-        classify_account(F.col("account")).alias("account_type"),
-        function_code(F.col("account")).alias("function_code"),
+        account_code(F.col("account")).alias("code"),
     )
+    return _classified(staged)
 
 
 ARCHIVE_LEDGER_COLUMNS = [

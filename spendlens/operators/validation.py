@@ -17,7 +17,7 @@ REASONS = (
 
 
 def _reason_checks(lines: DataFrame) -> dict[str, F.Column]:
-    population_digits = F.regexp_replace(F.col("population"), r"\.", "")
+    population_digits = F.translate(F.col("population"), ".", "")
     return {
         "account_missing": F.col("account").isNull(),
         "amount_missing": F.col("amount").isNull(),
@@ -64,7 +64,11 @@ def repeated_keys_report(expense_lines: DataFrame) -> DataFrame:
     amount counting as a value of its own.  Min, max and counts replace a
     distinct count, so the aggregate merges partially before the shuffle.
     """
-    lines = expense_lines.dropDuplicates(["delivery_id", "line_no"]).select(
+    # One shuffle on delivery_id serves both the copy removal and the
+    # per-key aggregate; a delivery is one declaration file, so no
+    # partition grows beyond one file's lines.
+    keyed = expense_lines.select("delivery_id", "line_no", "stage", "account", "amount").repartition("delivery_id")
+    lines = keyed.dropDuplicates(["delivery_id", "line_no"]).select(
         "delivery_id", "stage", "account", parse_amount(F.col("amount")).alias("value")
     )
     grouped = lines.groupBy("delivery_id", "stage", "account").agg(

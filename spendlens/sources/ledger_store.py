@@ -37,20 +37,36 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(marker, True).close()
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
+def write_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> None:
     """Replace the ledger dataset at ``path`` with ``ledger``, one folder per fiscal year.
 
     The folder must be absent, empty, or a ledger previously written here
     (it carries a marker file); any other folder is left untouched and an
     error is raised.  The write replaces the whole dataset, so no row of an
-    earlier run survives.
+    earlier run survives.  ``rebalance=False`` keeps the input's partitioning
+    (for a ledger already rebalanced by fiscal year, see ``store_ledger``).
     """
     spark = ledger.sparkSession
     _check_replaceable(spark, path)
-    ledger.write.mode("overwrite").partitionBy("fiscal_year").parquet(path)
+    laid_out(ledger, rebalance).write.mode("overwrite").partitionBy("fiscal_year").parquet(path)
     _mark(spark, path)
 
 
+def laid_out(ledger: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Arrange rows for writing: balanced tasks per year, rows clustered by entity and function.
+
+    The ``rebalance`` hint hash-partitions by fiscal year and lets adaptive
+    execution split an oversized year (or merge small ones) into tasks of the
+    advisory size, so a year dominated by one entity does not land in one
+    task.  Sorting each task's rows by entity and function code makes the
+    Parquet row-group statistics tight, so filters on a focus entity skip
+    the other entities' row groups.
+    """
+    balanced = ledger.hint("rebalance", "fiscal_year") if rebalance else ledger
+    clustering = [c for c in ("fiscal_year", "entity", "function_code") if c in ledger.columns]
+    return balanced.sortWithinPartitions(*clustering)
+
+
 def read_ledger(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a ledger dataset; ``fiscal_year`` comes back from the partition folders.
 
@@ -70,3 +86,18 @@ def ledger_sql(
     """
     ledger.createOrReplaceTempView(view)
     return spark.sql(sql, args=dict(args or {}))
+
+
+def store_ledger(expense_lines: DataFrame, path: str) -> None:
+    """Build the ledger from raw declaration rows and write it to ``path``.
+
+    Rows are rebalanced by fiscal year before the hierarchy join, so the
+    join runs on balanced tasks.  The label lookup reads only the account
+    and year columns (column pruning), so the costly amount and population
+    parsing runs once.
+    """
+    from spendlens.operators.ledger import attach_hierarchy, typed_lines
+    from spendlens.schema import LEDGER_COLUMNS
+
+    rows = typed_lines(expense_lines).hint("rebalance", "fiscal_year")
+    write_ledger(attach_hierarchy(rows).select(*LEDGER_COLUMNS), path, rebalance=False)
