@@ -91,3 +91,27 @@ def current_declarations(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Ledger rows of each entity-year's latest accepted delivery, one per (delivery_id, line_no)."""
     current = ledger.join(current_deliveries(deliveries), on="delivery_id", how="left_semi")
     return current.dropDuplicates(["delivery_id", "line_no"])
+
+
+def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store_path: str) -> DataFrame:
+    """Upsert ledger rows into the stored current ledger, keeping only current deliveries.
+
+    Only the fiscal years present in ``new_rows`` are recomputed: their
+    stored rows and the new rows are combined, reduced to each entity-year's
+    latest accepted delivery, cut from their lineage with a reliable
+    checkpoint (the result is written where part of it is read from), and
+    written over those years' partitions alone.  Other years stay as they
+    are.  Returns the stored current ledger as read back.
+    """
+    from spendlens.sources.ledger_store import has_ledger, read_ledger, write_ledger
+
+    spark = new_rows.sparkSession
+    columns = new_rows.columns
+    combined = new_rows
+    if has_ledger(spark, store_path):
+        years = [r[0] for r in new_rows.select("fiscal_year").distinct().collect()]
+        stored = read_ledger(spark, store_path, columns).where(F.col("fiscal_year").isin(years))
+        combined = stored.unionByName(new_rows)
+    current = current_declarations(combined, deliveries).checkpoint(eager=True)
+    write_ledger(current, store_path, replace_years_only=True)
+    return read_ledger(spark, store_path, columns)

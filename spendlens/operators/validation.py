@@ -81,3 +81,17 @@ def repeated_keys_report(expense_lines: DataFrame) -> DataFrame:
     return grouped.where(F.col("lines") >= 2).select(
         "delivery_id", "stage", "account", "lines", F.coalesce(differ, F.lit(False)).alias("amounts_differ")
     )
+
+
+def store_quarantine(expense_lines: DataFrame, path: str) -> DataFrame:
+    """Write the quarantined rows with their reasons to ``path`` and return counts per reason.
+
+    The quarantine table is read back for the counts, so the rows are
+    validated once.  ``path`` is replaced only if it is absent, empty or a
+    quarantine table written here before.
+    """
+    from spendlens.sources.ledger_store import replace_table
+
+    spark = expense_lines.sparkSession
+    replace_table(quarantine_bad_lines(expense_lines), path)
+    return reason_counts(spark.read.parquet(path))

@@ -1,12 +1,17 @@
 """Jobs for reporting coverage, ledger profile, hierarchy checks and line validation."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import accounts, deliveries, ledger as ledger_ops, quality, validation
 from spendlens.plans import defaults
 from spendlens.plans.indicators import ledger_of
+from spendlens.session import work_path
 from spendlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def completeness_by_year_job(spark: SparkSession, tables_dir: str, expected: int = 26) -> DataFrame:
     """Reporting entities per fiscal year against the expected number."""
@@ -81,9 +86,11 @@ def population_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.population_conflicts(ledger_of(spark, tables_dir))
 
 
-def load_expense_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed, classified ledger of a data folder (lazy; see ``write_ledger`` to persist)."""
-    return ledger_of(spark, tables_dir)
+def load_expense_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the ledger of a data folder, write it by fiscal year and return it as read back."""
+    from spendlens.plans.ingest import write_ledger_job
+
+    return write_ledger_job(spark, tables_dir, out_dir)
 
 
 def attach_hierarchy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +143,16 @@ def tag_focus_job(
     return accounts.tag_focus(_lines(spark, tables_dir), focus, other, match)
 
 
-def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declaration rows failing a check, with their reasons."""
-    return validation.quarantine_bad_lines(_lines(spark, tables_dir))
+def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Declaration rows failing a check, with their reasons, written to their own table.
+
+    The counts per reason are logged; the returned rows are the stored table.
+    """
+    out_dir = out_dir or work_path(spark, "quarantine")
+    counts = validation.store_quarantine(_lines(spark, tables_dir), out_dir)
+    for row in counts.orderBy("reason").collect():
+        log.info("quarantined %s rows: %s", row["count"], row["reason"])
+    return spark.read.parquet(out_dir)
 
 
 def duplicate_lines_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +184,7 @@ def delivery_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFra
     return deliveries.delivery_reconciliation(_deliveries(spark, tables_dir), _lines(spark, tables_dir))
 
 
-def current_declarations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger rows of the latest accepted delivery of every entity-year."""
-    return deliveries.current_declarations(ledger_of(spark, tables_dir), _deliveries(spark, tables_dir))
+def current_declarations_job(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the ledger into a stored current ledger: latest accepted delivery per entity-year."""
+    store_path = store_path or work_path(spark, "current")
+    return deliveries.merge_current_declarations(ledger_of(spark, tables_dir), _deliveries(spark, tables_dir), store_path)

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_SPENDLENS_LEDGER"
+MARKER = "_SPENDLENS_TABLE"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -28,7 +28,7 @@ def _check_replaceable(spark: SparkSession, path: str) -> None:
         return
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
     if not fs.exists(marker):
-        raise FileExistsError(f"{path} exists and does not hold a ledger written by spendlens; refusing to replace it")
+        raise FileExistsError(f"{path} exists and does not hold a table written by spendlens; refusing to replace it")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
@@ -37,7 +37,7 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(marker, True).close()
 
 
-def write_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> None:
+def write_ledger(ledger: DataFrame, path: str, rebalance: bool = True, replace_years_only: bool = False) -> None:
     """Replace the ledger dataset at ``path`` with ``ledger``, one folder per fiscal year.
 
     The folder must be absent, empty, or a ledger previously written here
@@ -45,13 +45,25 @@ def write_ledger(ledger: DataFrame, path: str, rebalance: bool = True) -> None:
     error is raised.  The write replaces the whole dataset, so no row of an
     earlier run survives.  ``rebalance=False`` keeps the input's partitioning
     (for a ledger already rebalanced by fiscal year, see ``store_ledger``).
+    ``replace_years_only=True`` replaces only the year folders present in
+    ``ledger`` and keeps the others (dynamic partition overwrite).
     """
     spark = ledger.sparkSession
     _check_replaceable(spark, path)
-    laid_out(ledger, rebalance).write.mode("overwrite").partitionBy("fiscal_year").parquet(path)
+    writer = laid_out(ledger, rebalance).write.mode("overwrite").partitionBy("fiscal_year")
+    if replace_years_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     _mark(spark, path)
 
 
+def has_ledger(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a ledger written by :func:`write_ledger`."""
+    fs, hpath = _hadoop_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
+    return bool(fs.exists(marker))
+
+
 def laid_out(ledger: DataFrame, rebalance: bool = True) -> DataFrame:
     """Arrange rows for writing: balanced tasks per year, rows clustered by entity and function.
 
@@ -101,3 +113,11 @@ def store_ledger(expense_lines: DataFrame, path: str) -> None:
 
     rows = typed_lines(expense_lines).hint("rebalance", "fiscal_year")
     write_ledger(attach_hierarchy(rows).select(*LEDGER_COLUMNS), path, rebalance=False)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write an unpartitioned Parquet table, replacing one this library wrote before."""
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
+    df.write.mode("overwrite").parquet(path)
+    _mark(spark, path)

@@ -182,3 +182,36 @@ def test_delivery_log(spark):
     assert recon == {(3, "no_lines", 0), (4, "no_lines", 0), (5, "no_lines", 0), (9, "not_listed", 2)}
     current = sorted((r.delivery_id, r.line_no) for r in deliveries.current_declarations(load_expense_lines(lines), log).collect())
     assert current == [(2, 5), (2, 6), (6, 5)]
+
+
+def test_current_declarations_merge_replaces_superseded_years(spark, scratch):
+    import os
+
+    t = datetime.datetime
+    first_log = [(1, 10, 2020, "original", "accepted", t(2021, 3, 1)), (5, 11, 2021, "original", "accepted", t(2022, 3, 1))]
+    first_lines = [("A", "2020", "1", "Despesas Pagas", "10 - X", "1,00", 1, n) for n in (5, 6)]
+    first_lines += [("B", "2021", "1", "Despesas Pagas", "10 - X", "1,00", 5, 5)]
+    store = os.path.join(scratch, "current")
+    merged = deliveries.merge_current_declarations(
+        load_expense_lines(expense_lines(spark, first_lines)), delivery_rows(spark, first_log), store
+    )
+    assert sorted((r.delivery_id, r.line_no) for r in merged.collect()) == [(1, 5), (1, 6), (5, 5)]
+    second_log = first_log + [(2, 10, 2020, "rectification", "accepted", t(2021, 6, 1))]
+    second_lines = [("A", "2020", "1", "Despesas Pagas", "10 - X", "2,00", 2, 5)]
+    merged = deliveries.merge_current_declarations(
+        load_expense_lines(expense_lines(spark, second_lines)), delivery_rows(spark, second_log), store
+    )
+    assert sorted((r.delivery_id, r.line_no) for r in merged.collect()) == [(2, 5), (5, 5)]
+
+
+def test_store_quarantine_counts(spark, scratch):
+    import os
+
+    rows = [("A", "2020", "x", "Despesas Pagas", "10 - X", "abc"), (None, "2020", "1", None, "10 - X", "1,00")]
+    counts = validation.store_quarantine(expense_lines(spark, rows), os.path.join(scratch, "q"))
+    assert {r.reason: r["count"] for r in counts.collect()} == {
+        "amount_unparsable": 1,
+        "population_unparsable": 1,
+        "entity_missing": 1,
+        "stage_missing": 1,
+    }
