@@ -141,16 +141,14 @@ def subfunction_execution(ledger: DataFrame, year: int, focus: str, function: st
         & (F.col("fiscal_year") == F.lit(year))
         & (F.col("account_type") == SUBFUNCTION)
     )
-    totals = stage_totals(rows, ["subfunction_name"], EXECUTION_STAGES).join(
-        rows.where(F.col("stage") == PAID)
-        .groupBy("subfunction_name")
-        .agg(F.count(F.lit(1)).alias("paid_rows")),
-        on="subfunction_name",
-        how="left",
+    totals = rows.where(F.col("stage").isin(COMMITTED, PAID)).groupBy("subfunction_name").agg(
+        F.sum(F.when(F.col("stage") == COMMITTED, F.col("amount"))).alias("committed"),
+        F.sum(F.when(F.col("stage") == PAID, F.col("amount"))).alias("paid"),
+        F.count(F.when(F.col("stage") == PAID, F.lit(1))).alias("paid_rows"),
     )
     # The rows of one entity's function are bounded by the classification
     # (at most 1,000 subfunction codes), so one window partition is safe.
-    any_paid = F.max(F.coalesce(F.col("paid_rows"), F.lit(0))).over(Window.partitionBy()) > 0
+    any_paid = F.max(F.col("paid_rows")).over(Window.partitionBy()) > 0
     paid_for_rate = F.when(any_paid, F.col("paid")).otherwise(F.lit(0).cast("decimal(28,2)"))
     return totals.select(
         "subfunction_name",
@@ -208,7 +206,7 @@ def relative_execution_index(ledger: DataFrame, year: int, focus: str, functions
     """
     wanted = sorted(set(functions))
     spark = ledger.sparkSession
-    listed = spark.createDataFrame([(f,) for f in wanted], "function_name string")
+    listed = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in wanted])).alias("function_name"))
     rates = _entity_rates(ledger, year, digits=None).where(F.col("function_name").isin(wanted))
     per_function = rates.groupBy("function_name").agg(
         F.avg("rate").alias("mean"),
