@@ -115,3 +115,68 @@ def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store
     current = current_declarations(combined, deliveries).checkpoint(eager=True)
     write_ledger(current, store_path, replace_years_only=True)
     return read_ledger(spark, store_path, columns)
+
+
+def current_execution_rate(ledger: DataFrame, deliveries: DataFrame, year: int) -> DataFrame:
+    """Execution rate over each entity-year's current declaration only.
+
+    Superseded deliveries, unaccepted or unlisted ones and exact copies of a
+    line are left out before summing, so an entity that re-delivered its
+    declaration is not counted several times.
+    """
+    from spendlens.operators.execution import execution_rate
+
+    current = current_declarations(ledger.where(F.col("fiscal_year") == F.lit(year)), deliveries)
+    return execution_rate(current, year)
+
+
+def rectification_changes(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How the current declaration of an entity-year differs from its first accepted one.
+
+    One row per (entity_code, fiscal_year) with two or more accepted
+    deliveries: the first and the current delivery, and committed and paid
+    money over function rows in each (copies of a line counted once), with
+    the change from first to current.
+    """
+    from spendlens.operators.common import EXECUTION_STAGES, function_rows, stage_totals
+
+    accepted = distinct_deliveries(deliveries).where(F.col("status") == "accepted")
+    order = F.struct("delivered_at", "delivery_id")
+    pairs = (
+        accepted.groupBy("entity_code", "fiscal_year")
+        .agg(
+            F.count(F.lit(1)).alias("accepted_deliveries"),
+            F.min(order).getField("delivery_id").alias("first_delivery"),
+            F.max(order).getField("delivery_id").alias("current_delivery"),
+        )
+        .where(F.col("accepted_deliveries") >= 2)
+    )
+    lines = function_rows(ledger).dropDuplicates(["delivery_id", "line_no"])
+    per_delivery = stage_totals(lines, ["delivery_id"], EXECUTION_STAGES)
+    first = per_delivery.select(
+        F.col("delivery_id").alias("first_delivery"),
+        F.col("committed").alias("committed_first"),
+        F.col("paid").alias("paid_first"),
+    )
+    current = per_delivery.select(
+        F.col("delivery_id").alias("current_delivery"),
+        F.col("committed").alias("committed_current"),
+        F.col("paid").alias("paid_current"),
+    )
+    return (
+        pairs.join(first, on="first_delivery", how="left")
+        .join(current, on="current_delivery", how="left")
+        .select(
+            "entity_code",
+            "fiscal_year",
+            "accepted_deliveries",
+            "first_delivery",
+            "current_delivery",
+            "committed_first",
+            "committed_current",
+            (F.col("committed_current") - F.col("committed_first")).alias("committed_change"),
+            "paid_first",
+            "paid_current",
+            (F.col("paid_current") - F.col("paid_first")).alias("paid_change"),
+        )
+    )

@@ -95,3 +95,25 @@ def store_quarantine(expense_lines: DataFrame, path: str) -> DataFrame:
     spark = expense_lines.sparkSession
     replace_table(quarantine_bad_lines(expense_lines), path)
     return reason_counts(spark.read.parquet(path))
+
+
+def stage_consistency(ledger: DataFrame) -> DataFrame:
+    """Entity-function-years whose stage totals break the order of the spending cycle.
+
+    Money is committed, then liquidated (verified as delivered), then paid,
+    so per (fiscal_year, entity, function) paid should not exceed liquidated
+    and liquidated should not exceed committed.  One row per group breaking
+    either rule, with the totals and the sorted list of broken rules.
+    """
+    from spendlens.operators.common import function_rows, stage_totals
+    from spendlens.schema import COMMITTED, LIQUIDATED, PAID
+
+    stages = {"committed": COMMITTED, "liquidated": LIQUIDATED, "paid": PAID}
+    totals = stage_totals(function_rows(ledger), ["fiscal_year", "entity", "function_name"], stages)
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("liquidated") > F.col("committed"), F.lit("liquidated_above_committed")),
+            F.when(F.col("paid") > F.col("liquidated"), F.lit("paid_above_liquidated")),
+        )
+    )
+    return totals.withColumn("issues", issues).where(F.size("issues") > 0)

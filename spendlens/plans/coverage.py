@@ -188,3 +188,20 @@ def current_declarations_job(spark: SparkSession, tables_dir: str, store_path: s
     """Merge the ledger into a stored current ledger: latest accepted delivery per entity-year."""
     store_path = store_path or work_path(spark, "current")
     return deliveries.merge_current_declarations(ledger_of(spark, tables_dir), _deliveries(spark, tables_dir), store_path)
+
+
+def current_execution_rate_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Execution rate of the reference year over current declarations only."""
+    ledger = ledger_of(spark, tables_dir)
+    year = defaults.reference_year(ledger) if year is None else year
+    return deliveries.current_execution_rate(ledger, _deliveries(spark, tables_dir), year)
+
+
+def rectification_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed and paid money of the first and the current accepted delivery per entity-year."""
+    return deliveries.rectification_changes(ledger_of(spark, tables_dir), _deliveries(spark, tables_dir))
+
+
+def stage_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity-function-years paying more than liquidated or liquidating more than committed."""
+    return validation.stage_consistency(ledger_of(spark, tables_dir))
