@@ -231,3 +231,21 @@ def test_ledger_sql_binds_values(spark, small_dir):
     assert n == 0
     n = ledger_sql(spark, ledger, "SELECT count(*) AS n FROM ledger WHERE fiscal_year = :year", {"year": 2020}).first().n
     assert n == ledger.where("fiscal_year = 2020").count()
+
+
+def test_archives_from_folder_and_command_line(spark, scratch, capsys):
+    from spendlens.__main__ import main
+    from spendlens.sources.archives import archives_from_folder
+
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(os.path.join(raw, "2020"))
+    with open(os.path.join(raw, "2020", "good.zip"), "wb") as f:
+        f.write(zip_bytes({"a.csv": csv_bytes(ROW_A + ROW_B)}))
+    with open(os.path.join(raw, "notes.txt"), "wb") as f:
+        f.write(b"loose")
+    paths = sorted(r.path for r in archives_from_folder(spark, raw).collect())
+    assert paths == ["raw/2020/good.zip", "raw/notes.txt"]
+    assert main(["ingest", raw, os.path.join(scratch, "ledger")]) == 0
+    out = capsys.readouterr().out
+    assert "raw/notes.txt" in out and "loose" in out
+    assert spark.read.parquet(os.path.join(scratch, "ledger")).count() == 2
