@@ -320,3 +320,42 @@ def approx_rate_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFram
             F.col("q")[2].alias("q3"),
         )
     )
+
+
+def state_rollup(ledger: DataFrame, year: int | None = None) -> DataFrame:
+    """Execution and paid per inhabitant per (fiscal_year, state), summing entities first.
+
+    Per entity and year: committed and paid over function rows, and the
+    greatest population its paid function rows declare.  Per state and year:
+    reporting entities, summed committed and paid, the rate of the sums
+    (1 decimal), summed population, paid per inhabitant of the sums, and
+    beside them the plain mean of the entities' own rounded rates, which
+    weighs every entity equally.
+    """
+    rows = function_rows(ledger, year).where(F.col("stage").isin(COMMITTED, PAID))
+    per_entity = rows.groupBy("fiscal_year", "state", "entity").agg(
+        F.sum(F.when(F.col("stage") == COMMITTED, F.col("amount"))).alias("committed"),
+        F.sum(F.when(F.col("stage") == PAID, F.col("amount"))).alias("paid"),
+        F.max(F.when(F.col("stage") == PAID, F.col("population"))).alias("population"),
+    )
+    per_entity = per_entity.withColumn("entity_rate", percent(F.col("paid"), F.col("committed"), 1))
+    totals = per_entity.groupBy("fiscal_year", "state").agg(
+        F.count("entity").alias("entities"),
+        F.sum("committed").alias("committed"),
+        F.sum("paid").alias("paid"),
+        F.sum("population").alias("population"),
+        exact_mean(F.col("entity_rate"), 1).alias("mean_entity_rate"),
+    )
+    return totals.select(
+        "fiscal_year",
+        "state",
+        "entities",
+        "committed",
+        "paid",
+        percent(F.col("paid"), F.col("committed"), 1).alias("rate"),
+        "population",
+        F.when(F.col("population") != 0, F.col("paid").cast("double") / F.col("population").cast("double")).alias(
+            "per_capita"
+        ),
+        "mean_entity_rate",
+    )

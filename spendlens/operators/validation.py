@@ -1,5 +1,7 @@
 """Line-level checks on raw declaration rows: bad fields, exact copies, repeated keys."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ def quarantine_bad_lines(expense_lines: DataFrame) -> DataFrame:
     Repeated rows are kept as often as they occur.
     """
     checks = _reason_checks(expense_lines)
+    failed = functools.reduce(lambda a, b: a | b, checks.values())
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks.items())]))
-    return expense_lines.select("delivery_id", "line_no", reasons.alias("reasons")).where(F.size("reasons") > 0)
+    # Filter first: most rows pass, and only failing rows need their reasons built.
+    return expense_lines.where(failed).select("delivery_id", "line_no", reasons.alias("reasons"))
 
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:

@@ -312,3 +312,8 @@ def focus_diagnostic_job(
     year, focus = _focus_year(ledger, year, focus)
     functions = defaults.function_names(ledger, year) if functions is None else functions
     return composition.focus_diagnostic(ledger, year, focus, functions)
+
+
+def state_rollup_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Execution and paid per inhabitant per state, every year unless one is given."""
+    return execution.state_rollup(ledger_of(spark, tables_dir), year)
