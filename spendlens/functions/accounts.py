@@ -18,6 +18,9 @@ from spendlens.schema import AGGREGATE, FUNCTION, SUBFUNCTION, UNKNOWN
 
 # White space removed around a code: space, tab, CR, LF.
 _CODE_EDGE = " \t\r\n"
+# Two ASCII digits, optionally "." and three more.  A single regex keeps the
+# number of references to the code low, which matters where the class is
+# evaluated inside a filter.
 _HIERARCHY_CODE = r"^[0-9]{2}(\.[0-9]{3})?\z"
 
 
@@ -28,12 +31,11 @@ def account_code(account: Column) -> Column:
 
 def account_type_of(account: Column, code: Column) -> Column:
     """Class of an account from its label and its :func:`account_code`."""
-    in_hierarchy = code.rlike(_HIERARCHY_CODE)
     return (
         F.when(account.isNull(), F.lit(UNKNOWN))
-        .when(in_hierarchy & (F.length(code) == 6), F.lit(SUBFUNCTION))
-        .when(in_hierarchy, F.lit(FUNCTION))
-        .otherwise(F.lit(AGGREGATE))
+        .when(~code.rlike(_HIERARCHY_CODE), F.lit(AGGREGATE))
+        .when(F.length(code) == 6, F.lit(SUBFUNCTION))
+        .otherwise(F.lit(FUNCTION))
     )
 
 

@@ -7,8 +7,18 @@ from spendlens.schema import MONEY
 
 # White space removed around amounts: space, tab, LF, VT, FF, CR.
 _EDGE_SPACE = " \t\n\u000b\f\r"
+DIGITS = "0123456789"
+
+
+def only_digits(text: Column) -> Column:
+    """Non-empty text made of ASCII digits only (string functions, no regex)."""
+    return (F.length(text) > 0) & (F.translate(text, DIGITS, "") == "")
+
+
+# An optional "-", ASCII digits, optionally "." and more digits.  One regex
+# references the value once, which keeps the check cheap in filters too
+# (generated filter code does not share repeated subexpressions).
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-_DIGITS = r"^[0-9]+\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -17,19 +27,18 @@ def parse_amount(text: Column) -> Column:
     Leading and trailing white space is dropped, every ``.`` (thousands
     separator) is deleted and every ``,`` becomes the decimal point.  What
     remains must be an optional ``-``, digits and optionally ``.`` and more
-    digits.  The value is rounded half away from zero to cents in a single
-    step from the exact decimal; more than 16 integer digits give NULL.
+    digits.  The value is rounded half away from zero to cents in a single cast from
+    the exact decimal text; more than 16 integer digits give NULL.
     ``'1.234,56'`` -> 1234.56, ``'-3,5'`` -> -3.50, ``'abc'`` -> NULL.
     """
     cleaned = F.translate(F.btrim(text, F.lit(_EDGE_SPACE)), ",.", ".")
-    exact = cleaned.try_cast("decimal(38,2)")
-    return F.when(cleaned.rlike(_PLAIN_DECIMAL), exact.try_cast(MONEY))
+    return F.when(cleaned.rlike(_PLAIN_DECIMAL), cleaned.try_cast(MONEY))
 
 
 def parse_digits(text: Column) -> Column:
     """Digit text with optional ``.`` group separators to bigint, else NULL."""
     digits = F.translate(text, ".", "")
-    return F.when(digits.rlike(_DIGITS), digits.try_cast("bigint"))
+    return F.when(only_digits(digits), digits.try_cast("bigint"))
 
 
 def round_half_away(x: Column, digits: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import parse_amount
+from spendlens.functions.numbers import only_digits
 
 REASONS = (
     "account_missing",
@@ -25,9 +26,9 @@ def _reason_checks(lines: DataFrame) -> dict[str, F.Column]:
         "amount_missing": F.col("amount").isNull(),
         "amount_unparsable": F.col("amount").isNotNull() & parse_amount(F.col("amount")).isNull(),
         "entity_missing": F.col("institution").isNull(),
-        "population_unparsable": F.col("population").isNull() | ~population_digits.rlike(r"^[0-9]+\z"),
+        "population_unparsable": F.col("population").isNull() | ~only_digits(population_digits),
         "stage_missing": F.col("stage").isNull(),
-        "year_invalid": ~F.col("year_folder").rlike(r"^[0-9]{4}\z"),
+        "year_invalid": ~((F.length("year_folder") == 4) & only_digits(F.col("year_folder"))),
     }
 
 

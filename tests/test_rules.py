@@ -40,6 +40,13 @@ AMOUNTS = {
     "(500,00)": None,
     "1e5": None,
     "+5": None,
+    "--5": None,
+    ",5": None,
+    "5,": None,
+    "5-": None,
+    "\u0663": None,
+    "1,2,3": None,
+    "0001,005": Decimal("1.01"),
     None: None,
 }
 
@@ -67,6 +74,11 @@ CLASSES = {
     "10.30 - X": ("aggregate", None),
     "10\n": ("function", "10"),
     "Total Geral da Despesa": ("aggregate", None),
+    "1.2345 - X": ("aggregate", None),
+    "12345. - X": ("aggregate", None),
+    "12.3a5 - X": ("aggregate", None),
+    "\u0661\u0662 - X": ("aggregate", None),
+    "12.345.678 - X": ("aggregate", None),
     None: ("unknown", None),
 }
 
