@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) that states what each indicator returns.
+"""SQL (DuckDB dialect) that states what each indicator returns.
 
 Each ``<name>.sql`` file beside an operator module is a plain SQL
 statement over a ``ledger`` relation and a one-row ``params`` relation
-holding the default parameters.  :func:`reference_sql` wraps it with the
+holding the default parameters.  :func:`expected_sql` wraps it with the
 ledger derivation from the raw ``expense_lines`` table, so the result can
 be run in any engine that has the source tables as views and compared with
 the Spark job.
@@ -21,7 +21,7 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Full statement for ``name``: ledger and params CTEs, then the query."""
     ledger = _strip_comments(_read("ledger"))
     params = _strip_comments(_read("params"))
@@ -29,6 +29,6 @@ def reference_sql(name: str) -> str:
     return f"WITH ledger AS ({ledger}),\nparams AS ({params})\nSELECT * FROM ({body}) AS result"
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     """Whether a reference statement exists for ``name``."""
     return resources.files(_PACKAGE).joinpath(f"{name}.sql").is_file()

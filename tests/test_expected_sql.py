@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL.
+"""Every job that has expected-result SQL returns the same rows as that SQL.
 
 The SQL runs in DuckDB over the same source tables; both sides use the same
 data-derived default parameters.  The ``odd`` folder carries NULLs, exact
@@ -10,7 +10,7 @@ import os
 import pytest
 
 from spendlens.plans import coverage, indicators
-from spendlens.reference_sql import has_reference_sql, reference_sql
+from spendlens.expected_sql import has_expected_sql, expected_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 JOBS = {
@@ -19,17 +19,17 @@ JOBS = {
     for name in dir(module)
     if name.endswith("_job")
 }
-WITH_SQL = sorted(name for name in JOBS if has_reference_sql(name))
+WITH_SQL = sorted(name for name in JOBS if has_expected_sql(name))
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_expected_sql():
     assert len(WITH_SQL) >= 45
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     got = JOBS[name](spark, tables_dir).collect()
-    want = duckdb_over(tables_dir).execute(reference_sql(name)).fetchall()
+    want = duckdb_over(tables_dir).execute(expected_sql(name)).fetchall()
     assert_same_rows(got, want)

@@ -226,6 +226,7 @@ def test_ledger_sql_binds_values(spark, small_dir):
         "SELECT count(*) AS n FROM ledger "
         "WHERE fiscal_year = :year AND array_contains(:stages, stage) AND account = :account"
     )
+    # Made up for the test: a value that would change the query if it were pasted into the SQL text.
     tricky = "x' OR '1'='1"
     n = ledger_sql(spark, ledger, sql, {"year": 2020, "stages": ["Despesas Pagas"], "account": tricky}).first().n
     assert n == 0
