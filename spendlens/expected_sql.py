@@ -21,12 +21,16 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
-def expected_sql(name: str) -> str:
-    """Full statement for ``name``: ledger and params CTEs, then the query."""
+def over_ledger(body: str) -> str:
+    """Wrap a statement over ``ledger`` and ``params`` with their derivations."""
     ledger = _strip_comments(_read("ledger"))
     params = _strip_comments(_read("params"))
-    body = _strip_comments(_read(name))
-    return f"WITH ledger AS ({ledger}),\nparams AS ({params})\nSELECT * FROM ({body}) AS result"
+    return f"WITH ledger AS ({ledger}),\nparams AS ({params})\nSELECT * FROM ({_strip_comments(body)}) AS result"
+
+
+def expected_sql(name: str) -> str:
+    """Full statement for ``name``: ledger and params CTEs, then the query."""
+    return over_ledger(_read(name))
 
 
 def has_expected_sql(name: str) -> bool:
