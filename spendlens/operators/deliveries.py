@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery event (repeated events are identical copies)."""
-    return deliveries.dropDuplicates(["delivery_id"])
+    """One row per delivery event.
+
+    Repeated events of a ``delivery_id`` are identical copies, so a plain
+    ``distinct`` removes them; it runs as a hash aggregate on every column,
+    cheaper than keeping the first of each ``delivery_id``.
+    """
+    return deliveries.distinct()
 
 
 def delivery_history(deliveries: DataFrame) -> DataFrame:
@@ -88,9 +93,14 @@ def delivery_reconciliation(deliveries: DataFrame, expense_lines: DataFrame) ->
 
 
 def current_declarations(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Ledger rows of each entity-year's latest accepted delivery, one per (delivery_id, line_no)."""
+    """Ledger rows of each entity-year's latest accepted delivery, one per (delivery_id, line_no).
+
+    Lines repeated under one (delivery_id, line_no) are identical copies, so
+    ``distinct`` keeps one of each with a hash aggregate that combines copies
+    before its shuffle.
+    """
     current = ledger.join(current_deliveries(deliveries), on="delivery_id", how="left_semi")
-    return current.dropDuplicates(["delivery_id", "line_no"])
+    return current.distinct()
 
 
 def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store_path: str) -> DataFrame:
@@ -151,7 +161,7 @@ def rectification_changes(ledger: DataFrame, deliveries: DataFrame) -> DataFrame
         )
         .where(F.col("accepted_deliveries") >= 2)
     )
-    lines = function_rows(ledger).dropDuplicates(["delivery_id", "line_no"])
+    lines = function_rows(ledger).select("delivery_id", "line_no", "stage", "amount").distinct()
     per_delivery = stage_totals(lines, ["delivery_id"], EXECUTION_STAGES)
     first = per_delivery.select(
         F.col("delivery_id").alias("first_delivery"),

@@ -66,14 +66,14 @@ def repeated_keys_report(expense_lines: DataFrame) -> DataFrame:
     """(delivery, stage, account) declared under two or more line numbers.
 
     ``amounts_differ`` tells whether the parsed amounts disagree, a NULL
-    amount counting as a value of its own.  Min, max and counts replace a
-    distinct count, so the aggregate merges partially before the shuffle.
+    amount counting as a value of its own.  Copies of a line are identical
+    rows, removed by ``distinct``; min, max and counts replace a distinct
+    count of amounts.  Both steps are hash aggregates that combine rows
+    before their shuffle, so a delivery or a group of copies holding a large
+    share of all rows does not end up in one task.
     """
-    # One shuffle on delivery_id serves both the copy removal and the
-    # per-key aggregate; a delivery is one declaration file, so no
-    # partition grows beyond one file's lines.
-    keyed = expense_lines.select("delivery_id", "line_no", "stage", "account", "amount").repartition("delivery_id")
-    lines = keyed.dropDuplicates(["delivery_id", "line_no"]).select(
+    keyed = expense_lines.select("delivery_id", "line_no", "stage", "account", "amount")
+    lines = keyed.distinct().select(
         "delivery_id", "stage", "account", parse_amount(F.col("amount")).alias("value")
     )
     grouped = lines.groupBy("delivery_id", "stage", "account").agg(
