@@ -30,6 +30,8 @@ def test_most_jobs_have_expected_sql():
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_expected_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
     got = JOBS[name](spark, tables_dir).collect()
     want = duckdb_over(tables_dir).execute(expected_sql(name)).fetchall()
     assert_same_rows(got, want)
