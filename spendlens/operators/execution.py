@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import matches_focus, percent, round_half_away
 from spendlens.operators.common import (
-    EXECUTION_STAGES,
     exact_mean,
     execution_rates,
     function_rows,
