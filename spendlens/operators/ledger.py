@@ -136,11 +136,12 @@ def orphan_subfunctions(ledger: DataFrame) -> DataFrame:
     )
 
 
-def typed_archive_lines(scanned: DataFrame) -> DataFrame:
+def typed_archive_lines(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw text fields of scanned archive lines (see ``zip_csv_scan``).
 
     ``entity_code`` and ``population`` lose their ``.`` separators and become
     bigint when only digits remain; ``amount`` is parsed as Brazilian money.
+    Columns named in ``keep`` are carried along unchanged.
     """
     staged = scanned.select(
         "archive_path",
@@ -155,6 +156,7 @@ def typed_archive_lines(scanned: DataFrame) -> DataFrame:
         "account",
         parse_amount(F.col("amount")).alias("amount"),
         account_code(F.col("account")).alias("code"),
+        *keep,
     )
     return _classified(staged)
 

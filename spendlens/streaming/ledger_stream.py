@@ -18,7 +18,7 @@ from spendlens.operators.ledger import (
     typed_lines,
 )
 from spendlens.schema import LEDGER_COLUMNS
-from spendlens.sources.archives import skipped_report, zip_csv_scan
+from spendlens.sources.archives import STATUS_COLUMNS, scan_archives, skipped_records
 from spendlens.streaming.triggers import apply_trigger
 
 
@@ -47,31 +47,26 @@ def read_streamed_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def start_archive_stream(
-    archives: DataFrame,
-    ledger_dir: str,
-    report_dir: str,
-    checkpoint_dir: str,
-    processing_time: str | None = None,
-) -> list[StreamingQuery]:
-    """Unzip newly arrived archives into the ledger and log the skipped ones.
-
-    Two queries share the archive stream: one appends the typed rows to the
-    year-partitioned ledger, the other appends skipped files and rejected
-    members to a report table.  Each has its own checkpoint.
+    archives: DataFrame, ledger_dir: str, checkpoint_dir: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Unzip newly arrived archives into the year-partitioned ledger, with their status.
+
+    Each archive is read once: its data rows and its status records (file
+    and member statuses) go through the same file sink, partitioned by
+    fiscal year, so they commit together exactly once.  The ``record``
+    column tells them apart; see :func:`read_archive_ledger` and
+    :func:`read_archive_report`.
     """
-    rows = typed_archive_lines(zip_csv_scan(archives))
-    report = skipped_report(archives).withColumn("reported_at", F.current_timestamp())
-    ledger_query = _append(rows, ledger_dir, f"{checkpoint_dir.rstrip('/')}/ledger", processing_time)
-    report_writer = (
-        report.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/report")
-        .option("path", report_dir)
-    )
-    return [ledger_query, apply_trigger(report_writer, processing_time).start()]
+    records = typed_archive_lines(scan_archives(archives), keep=STATUS_COLUMNS)
+    return _append(records, ledger_dir, checkpoint_dir, processing_time)
 
 
 def read_archive_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The archive ledger ingested so far, with hierarchy names from all of its rows."""
-    rows = spark.read.parquet(ledger_dir)
+    rows = spark.read.parquet(ledger_dir).where(F.col("record") == "row")
     return attach_hierarchy(rows).select(*ARCHIVE_LEDGER_COLUMNS)
+
+
+def read_archive_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Files and members ingested so far that produced no rows, with why."""
+    return skipped_records(spark.read.parquet(ledger_dir))

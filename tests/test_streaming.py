@@ -76,20 +76,14 @@ def test_reporting_progress_counts_repeated_events_once(spark, small_dir, scratc
 def test_archive_stream_equals_batch_ingest(spark, scratch):
     from spendlens.plans.ingest import ingest_archives
     from spendlens.schema import ARCHIVES_SCHEMA
-    from spendlens.streaming.ledger_stream import read_archive_ledger, start_archive_stream
+    from spendlens.streaming.ledger_stream import read_archive_ledger, read_archive_report, start_archive_stream
     from tests.archives import archive_table, odd_archive_files
 
     archives = archive_table(spark, odd_archive_files())
-    ledger, report, checkpoint = (os.path.join(scratch, n) for n in ("ledger", "skipped", "ck"))
-
-    def start(stream):
-        queries = start_archive_stream(stream, ledger, report, checkpoint)
-        for query in queries[:-1]:
-            query.awaitTermination()
-        return queries[-1]
-
-    run_twice(spark, archives, "modification_time", ARCHIVES_SCHEMA, scratch, start)
+    ledger, checkpoint = os.path.join(scratch, "ledger"), os.path.join(scratch, "ck")
+    run_twice(
+        spark, archives, "modification_time", ARCHIVES_SCHEMA, scratch, lambda s: start_archive_stream(s, ledger, checkpoint)
+    )
     batch = ingest_archives(archives, os.path.join(scratch, "batch"))
     assert same_rows(read_archive_ledger(spark, ledger), batch.ledger)
-    skipped = {(r.archive_path, r.status) for r in spark.read.parquet(report).collect()}
-    assert skipped == {(r.archive_path, r.status) for r in batch.skipped.collect()}
+    assert same_rows(read_archive_report(spark, ledger), batch.skipped)
