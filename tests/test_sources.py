@@ -203,6 +203,8 @@ def test_archives_from_folder_and_command_line(spark, scratch, capsys):
         f.write(b"loose")
     paths = sorted(r.path for r in archives_from_folder(spark, raw).collect())
     assert paths == ["raw/2020/good.zip", "raw/notes.txt"]
+    relative = os.path.relpath(raw)
+    assert sorted(r.path for r in archives_from_folder(spark, relative + "/").collect()) == paths
     assert main(["ingest", raw, os.path.join(scratch, "ledger")]) == 0
     out = capsys.readouterr().out
     assert "raw/notes.txt" in out and "loose" in out
