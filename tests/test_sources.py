@@ -209,3 +209,24 @@ def test_archives_from_folder_and_command_line(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert "raw/notes.txt" in out and "loose" in out
     assert spark.read.parquet(os.path.join(scratch, "ledger")).count() == 2
+
+
+def test_python_workers_need_no_installed_package(data_root, tmp_path):
+    """The archive scan runs where only the driver can import this package."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    table = os.path.join(data_root, "sf0.001", "declaration_archives.parquet")
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from spendlens.sources.archives import zip_csv_scan\n"
+        f"print('rows', zip_csv_scan(spark.read.parquet({table!r})).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "rows " in done.stdout, done.stderr[-2000:]
+    assert int(done.stdout.split("rows ")[1].split()[0]) > 0
