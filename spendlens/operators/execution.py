@@ -358,3 +358,29 @@ def state_rollup(ledger: DataFrame, year: int | None = None) -> DataFrame:
         ),
         "mean_entity_rate",
     )
+
+
+def rank_changes(ledger: DataFrame) -> DataFrame:
+    """Each entity's execution-rate rank within its function per year, and the change.
+
+    Rates are the rounded rates of :func:`execution_rate_all_years` keyed by
+    (fiscal_year, entity, function_name), NULL rates left out.  ``rank`` is
+    1 for the highest rate of the function that year, ties by entity.
+    ``previous_rank`` is the rank in the year before (NULL when the entity
+    had no rate then) and ``rank_change`` = previous_rank - rank, positive
+    when the entity moved up.  Both windows run over aggregated rows: one
+    partition per function-year (one row per entity) and one per
+    entity-function (one row per year).
+    """
+    keys = ["fiscal_year", "entity", "function_name"]
+    rates = execution_rates(ledger, None, keys).where(F.col("rate").isNotNull())
+    by_function_year = Window.partitionBy("fiscal_year", "function_name").orderBy(
+        F.col("rate").desc(), F.col("entity").asc_nulls_last()
+    )
+    ranked = rates.select(*keys, "rate", F.row_number().over(by_function_year).cast("int").alias("rank"))
+    by_series = Window.partitionBy("entity", "function_name").orderBy("fiscal_year")
+    previous_year = F.lag("fiscal_year").over(by_series)
+    previous_rank = F.when(previous_year == F.col("fiscal_year") - 1, F.lag("rank").over(by_series))
+    return ranked.select(*keys, "rate", "rank", previous_rank.alias("previous_rank")).withColumn(
+        "rank_change", F.col("previous_rank") - F.col("rank")
+    )

@@ -317,3 +317,8 @@ def focus_diagnostic_job(
 def state_rollup_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Execution and paid per inhabitant per state, every year unless one is given."""
     return execution.state_rollup(ledger_of(spark, tables_dir), year)
+
+
+def rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution-rate rank per function and year, with the change from the year before."""
+    return execution.rank_changes(ledger_of(spark, tables_dir))
