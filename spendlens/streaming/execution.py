@@ -65,6 +65,9 @@ def read_execution_rates(spark: SparkSession, out_dir: str) -> DataFrame:
         state.where(F.col("rate_rows") > 0)
         .join(F.broadcast(labels), on="function_code")
         .groupBy(*keys)
-        .agg(F.sum("committed").alias("committed"), F.sum("paid").alias("paid"))
+        .agg(
+            F.sum("committed").cast("decimal(28,2)").alias("committed"),
+            F.sum("paid").cast("decimal(28,2)").alias("paid"),
+        )
     )
     return totals.select(*keys, "committed", "paid", percent(F.col("paid"), F.col("committed"), 1).alias("rate"))
