@@ -39,6 +39,7 @@ def run_twice(spark, df, column, schema, scratch, start):
 
 
 def same_rows(a, b):
+    assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.select(*a.columns).schema]
     key = lambda row: tuple((v is None, str(v)) for v in row)
     return sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.select(*a.columns).collect()), key=key)
 
