@@ -65,24 +65,25 @@ def duplicate_lines_report(expense_lines: DataFrame) -> DataFrame:
 def repeated_keys_report(expense_lines: DataFrame) -> DataFrame:
     """(delivery, stage, account) declared under two or more line numbers.
 
-    ``amounts_differ`` tells whether the parsed amounts disagree, a NULL
-    amount counting as a value of its own.  Copies of a line are identical
-    rows, removed by ``distinct``; min, max and counts replace a distinct
-    count of amounts.  Both steps are hash aggregates that combine rows
-    before their shuffle, so a delivery or a group of copies holding a large
-    share of all rows does not end up in one task.
+    ``lines`` counts distinct line numbers, so exact copies of a line count
+    once.  ``amounts_differ`` tells whether the parsed amounts disagree, a
+    NULL amount counting as a value of its own; copies carry the same amount,
+    so min, max and the NULL count over all rows answer it without removing
+    copies first.  Spark plans the one distinct count as two combinable
+    aggregates (per line, then per key), so a delivery or key holding a large
+    share of all rows is reduced before each shuffle.
     """
-    keyed = expense_lines.select("delivery_id", "line_no", "stage", "account", "amount")
-    lines = keyed.distinct().select(
-        "delivery_id", "stage", "account", parse_amount(F.col("amount")).alias("value")
+    values = expense_lines.select(
+        "delivery_id", "line_no", "stage", "account", parse_amount(F.col("amount")).alias("value")
     )
-    grouped = lines.groupBy("delivery_id", "stage", "account").agg(
-        F.count(F.lit(1)).alias("lines"),
+    grouped = values.groupBy("delivery_id", "stage", "account").agg(
+        F.count_distinct("line_no").alias("lines"),
+        F.count(F.lit(1)).alias("rows"),
         F.count("value").alias("n_values"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    differ = (F.col("low") != F.col("high")) | ((F.col("n_values") > 0) & (F.col("n_values") < F.col("lines")))
+    differ = (F.col("low") != F.col("high")) | ((F.col("n_values") > 0) & (F.col("n_values") < F.col("rows")))
     return grouped.where(F.col("lines") >= 2).select(
         "delivery_id", "stage", "account", "lines", F.coalesce(differ, F.lit(False)).alias("amounts_differ")
     )
