@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from spendlens.schema import COMMITTED, FUNCTION, PAID
 
 
+class EmptyLedger(ValueError):
+    """The ledger has no row a default parameter could be derived from."""
+
+
 def reference_year(ledger: DataFrame) -> int:
     """Latest fiscal year minus one (the latest is assumed partial)."""
-    return ledger.agg(F.max("fiscal_year")).first()[0] - 1
+    latest = ledger.agg(F.max("fiscal_year")).first()[0]
+    if latest is None:
+        raise EmptyLedger("no fiscal year in the ledger; pass the year explicitly")
+    return latest - 1
 
 
 def year_span(ledger: DataFrame) -> tuple[int, int]:
     """Least and greatest fiscal year of the ledger."""
     row = ledger.agg(F.min("fiscal_year"), F.max("fiscal_year")).first()
+    if row[0] is None:
+        raise EmptyLedger("no fiscal year in the ledger; pass the years explicitly")
     return row[0], row[1]
 
 
@@ -36,7 +45,10 @@ def busiest_entities(ledger: DataFrame, k: int = 2) -> list[str]:
 
 def focus_entity(ledger: DataFrame) -> str:
     """Default focus: the entity with the most ledger rows."""
-    return busiest_entities(ledger, 1)[0]
+    busiest = busiest_entities(ledger, 1)
+    if not busiest:
+        raise EmptyLedger("no entity in the ledger; pass the focus explicitly")
+    return busiest[0]
 
 
 def focus_function(ledger: DataFrame, year: int, focus: str) -> str:

@@ -227,3 +227,13 @@ def test_store_quarantine_counts(spark, scratch):
         "entity_missing": 1,
         "stage_missing": 1,
     }
+
+
+def test_defaults_on_an_empty_ledger_say_so(spark):
+    from spendlens.plans import defaults
+
+    empty = load_expense_lines(expense_lines(spark, []))
+    with pytest.raises(defaults.EmptyLedger):
+        defaults.reference_year(empty)
+    with pytest.raises(defaults.EmptyLedger):
+        defaults.focus_entity(empty)
