@@ -1,4 +1,4 @@
-"""Small ``expense_lines`` and ``deliveries`` tables built inside tests."""
+"""Small ``expense_lines`` and ``deliveries`` tables built inside tests; every row is made up for the tests."""
 
 import datetime
 

@@ -1,4 +1,4 @@
-"""Hand-worked results on small ledgers: NULL stages, zero divisors, rounding and ranking rules."""
+"""Hand-worked results on small made-up ledgers: NULL stages, zero divisors, rounding and ranking rules."""
 
 import math
 
