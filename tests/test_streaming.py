@@ -10,7 +10,7 @@ from spendlens.operators.execution import execution_rate_all_years
 from spendlens.operators.ledger import load_expense_lines
 from spendlens.schema import DELIVERIES_SCHEMA, EXPENSE_LINES_SCHEMA
 from spendlens.streaming.execution import read_execution_rates, start_execution_rate_stream
-from spendlens.streaming.ledger_stream import read_streamed_ledger, start_ledger_stream
+from spendlens.streaming.ledger_stream import compact_streamed_ledger, read_streamed_ledger, start_ledger_stream
 from spendlens.streaming.progress import read_reporting_progress, start_reporting_progress
 
 
@@ -49,6 +49,11 @@ def test_ledger_stream_equals_batch(spark, small_dir, scratch):
     out, checkpoint = os.path.join(scratch, "ledger"), os.path.join(scratch, "ck")
     run_twice(spark, lines, "delivered_at", EXPENSE_LINES_SCHEMA, scratch, lambda s: start_ledger_stream(s, out, checkpoint))
     assert same_rows(read_streamed_ledger(spark, out), load_expense_lines(lines))
+    compact_dir = os.path.join(scratch, "compact")
+    compacted = compact_streamed_ledger(spark, out, compact_dir)
+    assert same_rows(compacted, load_expense_lines(lines))
+    files = lambda root: sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(root))
+    assert files(compact_dir) < files(out)
 
 
 def test_execution_stream_equals_batch(spark, small_dir, scratch):
