@@ -53,6 +53,11 @@ def test_zip_scan_binds_columns_and_skips_odd_files(odd_archives):
     assert (moved.institution, moved.entity_code, moved.account) == ("Prefeitura Municipal de Ordem - CC", "333", "12 - Educação")
 
 
+def test_member_filter(odd_archives):
+    rows = zip_csv_scan(odd_archives, member_pattern=r"(^|/)two\.csv$").collect()
+    assert [(r.archive_path, r.member) for r in rows] == [("raw/2022/two.zip", "two.csv")]
+
+
 def test_inventories(odd_archives):
     inventory = {r.path: (r.status, r.csv_members, r.data_lines) for r in archive_inventory(odd_archives).collect()}
     assert inventory == {
