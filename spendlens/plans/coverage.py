@@ -205,3 +205,10 @@ def rectification_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def stage_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity-function-years paying more than liquidated or liquidating more than committed."""
     return validation.stage_consistency(ledger_of(spark, tables_dir))
+
+
+def entity_profile_job(spark: SparkSession, tables_dir: str, focus: str | None = None) -> DataFrame:
+    """What the focus entity (default: the busiest) declared in each fiscal year."""
+    ledger = ledger_of(spark, tables_dir)
+    focus = defaults.focus_entity(ledger) if focus is None else focus
+    return quality.entity_profile(ledger, focus)
