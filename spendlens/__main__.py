@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("raw_dir")
     ingest.add_argument("ledger_dir")
     ingest.add_argument("--expected", type=int, default=26, help="expected entities per year")
+    ingest.add_argument("--members", default=None, help="regular expression: read only matching CSV members")
     ledger = sub.add_parser("ledger", help="expense_lines table -> ledger")
     ledger.add_argument("lines_path")
     ledger.add_argument("ledger_dir")
@@ -36,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
         from spendlens.plans.ingest import ingest_archives
         from spendlens.sources.archives import archives_from_folder
 
-        result = ingest_archives(archives_from_folder(spark, args.raw_dir), args.ledger_dir, args.expected)
+        archives = archives_from_folder(spark, args.raw_dir)
+        result = ingest_archives(archives, args.ledger_dir, args.expected, args.members)
         result.skipped.show(truncate=False)
         result.completeness.orderBy("fiscal_year").show()
         result.top_rates.show(truncate=False)
