@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.functions import percent
 from spendlens.operators.common import function_rows, order_keys
 from spendlens.schema import PAID
 
@@ -96,3 +97,26 @@ def per_capita_gap(
     return wide.where(F.col("mean_value").isNotNull()).select(
         "fiscal_year", "function_name", "focus_value", "mean_value", gap.alias("gap")
     )
+
+
+def function_growth(ledger: DataFrame) -> DataFrame:
+    """Year-over-year growth of paid money per (fiscal_year, entity, function).
+
+    ``paid`` sums paid function rows; ``previous_paid`` is the entity's paid
+    money for the function in the year before (NULL when it has none);
+    ``growth`` = 100 * (paid - previous_paid) / previous_paid, unrounded,
+    NULL when either is NULL or previous_paid is 0.  ``median_growth`` is the
+    exact median (linear interpolation) of the non-null growths of all
+    entities for that function and year.  Both windows run over aggregated
+    rows: one row per year within an entity-function, one row per entity
+    within a function-year.
+    """
+    keys = ["fiscal_year", "entity", "function_name"]
+    paid = function_rows(ledger).where(F.col("stage") == PAID).groupBy(*keys).agg(F.sum("amount").alias("paid"))
+    series = Window.partitionBy("entity", "function_name").orderBy("fiscal_year")
+    previous = F.when(F.lag("fiscal_year").over(series) == F.col("fiscal_year") - 1, F.lag("paid").over(series))
+    with_previous = paid.withColumn("previous_paid", previous)
+    growth = percent(F.col("paid") - F.col("previous_paid"), F.col("previous_paid"))
+    rated = with_previous.withColumn("growth", growth)
+    median = F.percentile(F.col("growth"), F.lit(0.5)).over(Window.partitionBy("fiscal_year", "function_name"))
+    return rated.select(*keys, "paid", "previous_paid", "growth", median.alias("median_growth"))

@@ -322,3 +322,8 @@ def state_rollup_job(spark: SparkSession, tables_dir: str, year: int | None = No
 def rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Execution-rate rank per function and year, with the change from the year before."""
     return execution.rank_changes(ledger_of(spark, tables_dir))
+
+
+def function_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year growth of paid money per entity and function, beside the median growth."""
+    return per_capita.function_growth(ledger_of(spark, tables_dir))
