@@ -235,3 +235,16 @@ def test_python_workers_need_no_installed_package(data_root, tmp_path):
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     assert "rows " in done.stdout, done.stderr[-2000:]
     assert int(done.stdout.split("rows ")[1].split()[0]) > 0
+
+
+def test_command_line_ledger_and_rates(spark, small_dir, scratch, capsys):
+    from spendlens.__main__ import main
+
+    ledger_dir = os.path.join(scratch, "ledger")
+    assert main(["ledger", os.path.join(small_dir, "expense_lines.parquet"), ledger_dir]) == 0
+    years = sorted(name for name in os.listdir(ledger_dir) if name.startswith("fiscal_year="))
+    assert years and all(len(name) == len("fiscal_year=2020") for name in years)
+    capsys.readouterr()
+    assert main(["rates", ledger_dir, "2024"]) == 0
+    out = capsys.readouterr().out
+    assert "function_name" in out and "rate" in out
