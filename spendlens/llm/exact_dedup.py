@@ -24,6 +24,10 @@ def _digit(data: Column, width: int) -> Column:
     return F.substring(data, 1, width)
 
 
+def _after(width: int) -> Column:
+    return F.substring("rest", F.lit(width + 1), F.greatest(F.octet_length("rest") - width, F.lit(0)))
+
+
 def exact_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", carry: list[str] | None = None) -> DataFrame:
     """One row per input row with the group of equal texts it belongs to.
 
@@ -48,7 +52,7 @@ def exact_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", carry:
     )
     placed = saved(placed, "exact-rows")
 
-    active = placed.where("group is not null").select("uid", "id", "group", F.substring("rest", FIRST_DIGIT + 1, 2**31 - 1).alias("rest"))
+    active = placed.where("group is not null").select("uid", "id", "group", _after(FIRST_DIGIT).alias("rest"))
     ended, depth = [], 0
     while True:
         active = _split(active, DIGITS[min(depth, len(DIGITS) - 1)])
@@ -89,7 +93,7 @@ def _split(active: DataFrame, width: int) -> DataFrame:
             "uid", "id", "keeper", "size",
             F.col("part").alias("group"),
             (F.octet_length("rest") <= width).alias("ended"),
-            F.substring("rest", width + 1, 2**31 - 1).alias("rest"),
+            _after(width).alias("rest"),
         ),
         "exact-split",
     )

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import contained_items
 from spendlens.llm.exact_dedup import exact_groups
+from spendlens.llm.language_model import fit_language_model, model_scores
+from spendlens.llm.license_scan import license_scan
 from spendlens.llm.near_dedup import near_groups
 from spendlens.llm.ngram_classifier import fit, scored
 from spendlens.llm.packing import pack
+from spendlens.llm.storage import temporary_folder
+from spendlens.llm.toxicity import fit_toxicity, toxicity
+from spendlens.llm.warc import read_archives, write_archives
 from spendlens.sources.tables import read_table
 
 
@@ -53,3 +58,34 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     docs = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
     return exact_groups(docs, carry=["doc_id", "text_sha256"]).select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    found = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity(F.col("text"), fit_toxicity(docs, labels)).alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.hits")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives under the checkpoint folder and read back."""
+    folder = temporary_folder(spark, "warc")
+    index = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(index, folder, keep_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License and rights statements of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", license_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_language_model(docs.where(fold("doc_id", 7) != 2))
+    found = docs.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), model_scores(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score"
+    )
