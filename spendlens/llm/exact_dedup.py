@@ -39,20 +39,19 @@ def exact_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", carry:
     """
     carry = docs.columns if carry is None else carry
     rows = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in carry)).alias("row"),
-        F.col(id).alias("id"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("rest"),
+        F.struct(F.lit(0), *(F.col(f"`{c}`") for c in carry if c != text)).alias("rest_of_row"), F.col(id).alias("id"), F.col(text).alias("text")
     )
-    size, head = F.octet_length("rest"), _digit(F.col("rest"), FIRST_DIGIT)
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    size, head = F.octet_length(data), _digit(data, FIRST_DIGIT)
     shared = rows.groupBy(size.alias("size"), head.alias("head")).count().where("count > 1")
     shared = saved(shared.select("size", "head", F.monotonically_increasing_id().alias("group")), "exact-heads")
-    placed = rows.join(shared, (size == shared["size"]) & (head == shared["head"]), "left")
-    placed = placed.select(
-        "row", "id", "group", F.when(F.col("group").isNotNull(), F.col("rest")).alias("rest"), F.monotonically_increasing_id().alias("uid")
-    )
-    placed = saved(placed, "exact-rows")
+    # A merge join at every size: its cost stays in proportion, and hot heads are split.
+    placed = rows.join(shared.hint("merge"), (size == shared["size"]) & (head == shared["head"]), "left")
+    needed = F.col("text") if text in carry else F.when(F.col("group").isNotNull(), F.col("text"))
+    placed = saved(placed.select("rest_of_row", "id", "group", needed.alias("text"), F.monotonically_increasing_id().alias("uid")), "exact-rows")
+    row = F.struct(*(F.col("text").alias(c) if c == text else F.col("rest_of_row").getField(c).alias(c) for c in carry)).alias("row")
 
-    active = placed.where("group is not null").select("uid", "id", "group", _after(FIRST_DIGIT).alias("rest"))
+    active = placed.where("group is not null").select("uid", "id", "group", data.alias("rest")).withColumn("rest", _after(FIRST_DIGIT))
     ended, depth = [], 0
     while True:
         active = _split(active, DIGITS[min(depth, len(DIGITS) - 1)])
@@ -65,8 +64,8 @@ def exact_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", carry:
     for more in ended[1:]:
         groups = groups.unionByName(more)
 
-    alone = placed.where("group is null").select("row", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-    shared_rows = placed.where("group is not null").select("row", "id", "uid").join(groups, "uid", "left")
+    alone = placed.where("group is null").select(row, F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    shared_rows = placed.where("group is not null").select(row, "id", "uid").join(groups, "uid", "left")
     return alone.unionByName(
         shared_rows.select(
             "row",
