@@ -23,5 +23,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     join only when it is small.  The folder goes when the application ends.
     """
     path = f"{temporary_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
