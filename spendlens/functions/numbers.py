@@ -42,14 +42,12 @@ def parse_digits(text: Column) -> Column:
 
 
 def round_half_away(x: Column, digits: int) -> Column:
-    """Round a double half away from zero as ``round(x * 10^d) / 10^d``.
+    """Round a double half away from zero, deciding ties on its decimal text.
 
-    Scaling first and rounding to an integer keeps the decision on the
-    binary value of ``x * 10^d``; it is the same rounding most SQL engines
-    apply to doubles, so results agree across engines.
+    1.005 becomes 1.01 at two digits, although its binary value lies just
+    below the tie.
     """
-    scale = float(10**digits)
-    return F.round(x * F.lit(scale), 0) / F.lit(scale)
+    return F.round(x, digits)
 
 
 def percent(numerator: Column, denominator: Column, digits: int | None = None) -> Column:

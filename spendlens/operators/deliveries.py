@@ -106,24 +106,34 @@ def current_declarations(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
 def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store_path: str) -> DataFrame:
     """Upsert ledger rows into the stored current ledger, keeping only current deliveries.
 
-    Only the fiscal years present in ``new_rows`` are recomputed: their
-    stored rows and the new rows are combined, reduced to each entity-year's
-    latest accepted delivery, cut from their lineage with a reliable
-    checkpoint (the result is written where part of it is read from), and
-    written over those years' partitions alone.  Other years stay as they
-    are.  Returns the stored current ledger as read back.
+    A fiscal year is judged again if it has new rows or if a delivery stored
+    for it is no longer current.  Its stored and new rows are reduced to each
+    entity-year's latest accepted delivery, cut from their lineage with a
+    reliable checkpoint (the result is written where part of it is read from)
+    and written over that year alone.  Only when a year is left without rows
+    is the whole store rewritten.  Returns the stored ledger as read back.
     """
     from spendlens.sources.ledger_store import has_ledger, read_ledger, write_ledger
 
     spark = new_rows.sparkSession
     columns = new_rows.columns
-    combined = new_rows
-    if has_ledger(spark, store_path):
-        years = [r[0] for r in new_rows.select("fiscal_year").distinct().collect()]
-        stored = read_ledger(spark, store_path, columns).where(F.col("fiscal_year").isin(years))
-        combined = stored.unionByName(new_rows)
-    current = current_declarations(combined, deliveries).checkpoint(eager=True)
-    write_ledger(current, store_path, replace_years_only=True)
+    if not has_ledger(spark, store_path):
+        write_ledger(current_declarations(new_rows, deliveries), store_path)
+        return read_ledger(spark, store_path, columns)
+    stored = read_ledger(spark, store_path, columns)
+    replaced = stored.select("fiscal_year", "delivery_id").distinct().join(current_deliveries(deliveries), "delivery_id", "left_anti")
+    years = new_rows.select("fiscal_year").union(replaced.select("fiscal_year")).distinct().toDF("year")
+    # One row per fiscal year.
+    judged = [row["year"] for row in years.collect()]
+    touched = F.lit(False)
+    for year in judged:
+        touched = touched | F.col("fiscal_year").eqNullSafe(F.lit(year))
+    current = current_declarations(stored.where(touched).unionByName(new_rows), deliveries).checkpoint(eager=True)
+    left = {row["fiscal_year"] for row in current.select("fiscal_year").distinct().collect()}
+    emptied = set(judged) - left
+    if emptied:
+        current = stored.where(~touched).unionByName(current).checkpoint(eager=True)
+    write_ledger(current, store_path, replace_years_only=not emptied)
     return read_ledger(spark, store_path, columns)
 
 

@@ -327,7 +327,8 @@ def state_rollup(ledger: DataFrame, year: int | None = None) -> DataFrame:
     Per entity and year: committed and paid over function rows, and the
     greatest population its paid function rows declare.  Per state and year:
     reporting entities, summed committed and paid, the rate of the sums
-    (1 decimal), summed population, paid per inhabitant of the sums, and
+    (1 decimal), summed population, paid per inhabitant over the entities
+    whose population is known, and
     beside them the plain mean of the entities' own rounded rates, which
     weighs every entity equally.
     """
@@ -343,6 +344,7 @@ def state_rollup(ledger: DataFrame, year: int | None = None) -> DataFrame:
         F.sum("committed").alias("committed"),
         F.sum("paid").alias("paid"),
         F.sum("population").alias("population"),
+        F.sum(F.when(F.col("population").isNotNull(), F.col("paid"))).alias("paid_by_counted"),
         exact_mean(F.col("entity_rate"), 1).alias("mean_entity_rate"),
     )
     return totals.select(
@@ -353,7 +355,7 @@ def state_rollup(ledger: DataFrame, year: int | None = None) -> DataFrame:
         "paid",
         percent(F.col("paid"), F.col("committed"), 1).alias("rate"),
         "population",
-        F.when(F.col("population") != 0, F.col("paid").cast("double") / F.col("population").cast("double")).alias(
+        F.when(F.col("population") != 0, F.col("paid_by_counted").cast("double") / F.col("population").cast("double")).alias(
             "per_capita"
         ),
         "mean_entity_rate",

@@ -1,8 +1,16 @@
 -- Paid money per (fiscal_year, entity, function), the year before, the growth in percent and the
 -- median growth of all entities for the function and year.
-WITH paid AS (
+WITH current_ids AS (
+    SELECT arg_max(delivery_id, (delivered_at, delivery_id)) AS delivery_id
+    FROM (SELECT DISTINCT * FROM deliveries) WHERE status = 'accepted'
+    GROUP BY entity_code, fiscal_year
+),
+current_rows AS (
+    SELECT DISTINCT ON (delivery_id, line_no) * FROM ledger WHERE delivery_id IN (SELECT delivery_id FROM current_ids)
+),
+paid AS (
     SELECT fiscal_year, entity, function_name, sum(amount) AS paid
-    FROM ledger
+    FROM current_rows
     WHERE account_type = 'function' AND stage = 'Despesas Pagas'
     GROUP BY fiscal_year, entity, function_name
 ),

@@ -18,6 +18,6 @@ SELECT fiscal_year, entity, function_name, committed, liquidated, paid, unproces
        round(CAST(100 * paid AS DOUBLE) / CAST(nullif(committed, 0) AS DOUBLE) * 10) / 10 AS rate,
        population,
        CAST(paid AS DOUBLE) / CAST(nullif(population, 0) AS DOUBLE) AS per_capita,
-       round(CAST(100 * paid AS DOUBLE)
-             / CAST(nullif(sum(paid) OVER (PARTITION BY fiscal_year, entity), 0) AS DOUBLE) * 100) / 100 AS share
+       CAST(round(CAST(CAST(CAST(100 * paid AS DOUBLE)
+             / CAST(nullif(sum(paid) OVER (PARTITION BY fiscal_year, entity), 0) AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS share
 FROM totals

@@ -10,7 +10,7 @@ WITH totals AS (
 ),
 shares AS (
     SELECT entity, function_paid, total_paid,
-           round(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) * 100) / 100 AS share
+           CAST(round(CAST(CAST(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS share
     FROM totals WHERE has_function
 )
 SELECT entity, function_paid, total_paid, share,

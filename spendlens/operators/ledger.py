@@ -121,11 +121,15 @@ def label_conflicts(ledger: DataFrame) -> DataFrame:
 
 
 def orphan_subfunctions(ledger: DataFrame) -> DataFrame:
-    """Subfunction accounts whose function code never appears as a function row."""
+    """Subfunction accounts whose function code never appears as a function row.
+
+    The known codes are at most 100, so broadcasting them keeps subfunction
+    rows where they are.
+    """
     function_codes = ledger.where(F.col("account_type") == FUNCTION).select("function_code").distinct()
     return (
         ledger.where(F.col("account_type") == SUBFUNCTION)
-        .join(function_codes, on="function_code", how="left_anti")
+        .join(F.broadcast(function_codes), on="function_code", how="left_anti")
         .groupBy("account", "function_code")
         .agg(
             F.count(F.lit(1)).alias("line_count"),

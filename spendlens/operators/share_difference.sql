@@ -10,7 +10,7 @@ WITH totals AS (
 ),
 shares AS (
     SELECT entity,
-           round(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) * 100) / 100 AS share
+           CAST(round(CAST(CAST(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS share
     FROM totals WHERE has_function
 ),
 pair AS (
@@ -18,7 +18,7 @@ pair AS (
            max(CASE WHEN entity = params.other THEN share END) AS other_share
     FROM shares, params
 )
-SELECT focus_share, other_share, round((focus_share - other_share) * 100) / 100 AS diff,
-       CASE WHEN round((focus_share - other_share) * 100) / 100 > 0 THEN 'more'
-            WHEN round((focus_share - other_share) * 100) / 100 < 0 THEN 'less' ELSE 'equal' END AS direction
+SELECT focus_share, other_share, CAST(round(CAST(CAST((focus_share - other_share) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS diff,
+       CASE WHEN CAST(round(CAST(CAST((focus_share - other_share) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) > 0 THEN 'more'
+            WHEN CAST(round(CAST(CAST((focus_share - other_share) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) < 0 THEN 'less' ELSE 'equal' END AS direction
 FROM pair WHERE focus_share IS NOT NULL AND other_share IS NOT NULL

@@ -11,7 +11,7 @@ WITH totals AS (
 ),
 shares AS (
     SELECT fiscal_year, entity,
-           round(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) * 100) / 100 AS share
+           CAST(round(CAST(CAST(CAST(100 * function_paid AS DOUBLE) / CAST(nullif(total_paid, 0) AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS share
     FROM totals WHERE has_function
 )
 SELECT fiscal_year, 'mean' AS series, CAST(sum(CAST(share AS DECIMAL(38, 2))) AS DOUBLE) / count(share) AS metric

@@ -151,7 +151,7 @@ def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or work_path(spark, "quarantine")
     counts = validation.store_quarantine(_lines(spark, tables_dir), out_dir)
     for row in counts.orderBy("reason").collect():
-        log.info("quarantined %s rows: %s", row["count"], row["reason"])
+        log.warning("quarantined %s rows: %s", row["count"], row["reason"])
     return spark.read.parquet(out_dir)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import composition, execution, per_capita
+from spendlens.operators.deliveries import current_declarations
 from spendlens.operators.ledger import load_expense_lines
 from spendlens.plans import defaults
 from spendlens.sources.tables import read_table
@@ -314,9 +315,14 @@ def focus_diagnostic_job(
     return composition.focus_diagnostic(ledger, year, focus, functions)
 
 
+def current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger without superseded deliveries and copied lines, so that no money counts twice."""
+    return current_declarations(ledger_of(spark, tables_dir), read_table(spark, tables_dir, "deliveries"))
+
+
 def state_rollup_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Execution and paid per inhabitant per state, every year unless one is given."""
-    return execution.state_rollup(ledger_of(spark, tables_dir), year)
+    return execution.state_rollup(current_ledger(spark, tables_dir), year)
 
 
 def rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,4 +332,4 @@ def rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def function_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year growth of paid money per entity and function, beside the median growth."""
-    return per_capita.function_growth(ledger_of(spark, tables_dir))
+    return per_capita.function_growth(current_ledger(spark, tables_dir))

@@ -108,11 +108,12 @@ def store_ledger(expense_lines: DataFrame, path: str) -> None:
     and year columns (column pruning), so the costly amount and population
     parsing runs once.
     """
-    from spendlens.operators.ledger import attach_hierarchy, typed_lines
+    from spendlens.operators.ledger import attach_hierarchy, function_labels, typed_lines
     from spendlens.schema import LEDGER_COLUMNS
 
-    rows = typed_lines(expense_lines).hint("rebalance", "fiscal_year")
-    write_ledger(attach_hierarchy(rows).select(*LEDGER_COLUMNS), path, rebalance=False)
+    rows = typed_lines(expense_lines)
+    labels = function_labels(rows)
+    write_ledger(attach_hierarchy(rows.hint("rebalance", "fiscal_year"), labels).select(*LEDGER_COLUMNS), path, rebalance=False)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
 """Small ``expense_lines`` and ``deliveries`` tables built inside tests; every row is made up for the tests."""
 
 import datetime
+from zlib import crc32
 
 from spendlens.schema import DELIVERIES_SCHEMA, EXPENSE_LINES_SCHEMA
 
@@ -12,7 +13,7 @@ def expense_lines(spark, rows):
     full = []
     for i, row in enumerate(rows):
         institution, year, population, stage, account, amount = row[:6]
-        delivery_id = row[6] if len(row) > 6 else 1000 + hash(institution or "") % 97
+        delivery_id = row[6] if len(row) > 6 else 1000 + crc32((institution or "").encode()) % 97
         line_no = row[7] if len(row) > 7 else i + 5
         state = row[8] if len(row) > 8 else "ZZ"
         full.append((delivery_id, line_no, year, institution, 1, state, population, stage, account, amount, WHEN))
