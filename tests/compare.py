@@ -38,7 +38,7 @@ def assert_same_rows(spark_rows, reference_rows, digits=6):
         assert a == b, f"{a} != {b}"
 
 
-def duckdb_over(tables_dir: str, names=("expense_lines", "deliveries", "declaration_archives")):
+def duckdb_over(tables_dir: str, names=("expense_lines", "deliveries", "declaration_archives", "price_index")):
     """A DuckDB connection with the source tables of a folder as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -9,13 +9,13 @@ import os
 
 import pytest
 
-from spendlens.plans import coverage, indicators
+from spendlens.plans import clean, coverage, indicators
 from spendlens.expected_sql import has_expected_sql, expected_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 JOBS = {
     name[: -len("_job")]: getattr(module, name)
-    for module in (indicators, coverage)
+    for module in (indicators, coverage, clean)
     for name in dir(module)
     if name.endswith("_job")
 }
