@@ -157,10 +157,13 @@ def subfunction_execution(ledger: DataFrame, year: int, focus: str, function: st
     )
 
 
-def function_stage_detail(ledger: DataFrame, year: int, focus: str, function: str) -> DataFrame:
-    """Amount per (subfunction, stage) of one function, its own total under a NULL subfunction."""
+def function_stage_detail(ledger: DataFrame, year: int, focus: str, function: str, match: str = "equals") -> DataFrame:
+    """Amount per (subfunction, stage) of one function, its own total under a NULL subfunction.
+
+    ``match='contains'`` sums every entity whose name contains ``focus``.
+    """
     rows = ledger.where(
-        (F.col("entity") == F.lit(focus))
+        matches_focus(F.col("entity"), focus, match)
         & (F.col("function_name") == F.lit(function))
         & (F.col("fiscal_year") == F.lit(year))
         & F.col("stage").isin(COMMITTED, PAID)
@@ -185,10 +188,13 @@ def execution_dispersion(ledger: DataFrame, year: int, min_entities: int = 15) -
     )
 
 
-def execution_trend(ledger: DataFrame, year_from: int, year_to: int, focus: str, function: str) -> DataFrame:
-    """A focus entity's committed, paid and rate for one function, per year in a range."""
+def execution_trend(ledger: DataFrame, year_from: int, year_to: int, focus: str, function: str, match: str = "equals") -> DataFrame:
+    """A focus entity's committed, paid and rate for one function, per year in a range.
+
+    ``match='contains'`` sums every entity whose name contains ``focus``.
+    """
     rows = ledger.where(
-        (F.col("entity") == F.lit(focus))
+        matches_focus(F.col("entity"), focus, match)
         & (F.col("function_name") == F.lit(function))
         & F.col("fiscal_year").between(year_from, year_to)
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import percent
+from spendlens.functions import matches_focus, percent
 from spendlens.operators.common import function_rows, order_keys
 from spendlens.schema import PAID
 
@@ -64,9 +64,12 @@ def _yearly_values(ledger: DataFrame, year_from: int, year_to: int, functions: S
 
 
 def per_capita_trend(
-    ledger: DataFrame, year_from: int, year_to: int, focus: str, functions: Sequence[str]
+    ledger: DataFrame, year_from: int, year_to: int, focus: str, functions: Sequence[str], match: str = "equals"
 ) -> DataFrame:
-    """Per year and function: the focus's paid per inhabitant stacked on the all-entity mean."""
+    """Per year and function: the focus's paid per inhabitant stacked on the all-entity mean.
+
+    ``match='contains'`` gives one focus row for every entity whose name contains ``focus``.
+    """
     values = _yearly_values(ledger, year_from, year_to, functions)
     keys = ["fiscal_year", "function_name"]
     means = (
@@ -75,7 +78,7 @@ def per_capita_trend(
         .where(F.col("metric").isNotNull())
         .select(*keys, F.lit("mean").alias("series"), "metric")
     )
-    focus_rows = values.where(F.col("entity") == F.lit(focus)).select(
+    focus_rows = values.where(matches_focus(F.col("entity"), focus, match)).select(
         *keys, F.lit("focus").alias("series"), F.col("per_capita").alias("metric")
     )
     return means.unionByName(focus_rows)
