@@ -106,7 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", id:
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
     known = bounded_sample(known, "_id", rows)
-    sample = docs.join(F.broadcast(known), docs[id] == known["_id"]).select(F.col(text).alias("text"), "_label")
+    # One order on every run, so that the weights are the same after a retry.
+    sample = docs.select(F.col(text).alias("text"), F.col(id).alias("_id")).join(F.broadcast(known), "_id").select("text", "_label", "_id")
 
     def learn(batches):
         texts, marks = [], []
@@ -115,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", id:
             marks += batch.column(1).to_pylist()
         yield pa.RecordBatch.from_pydict({"weights": [train(texts, marks, settings).tobytes()]})
 
-    trained = sample.repartition(1).mapInArrow(learn, "weights binary").collect()
+    trained = sample.repartition(1).sortWithinPartitions("_id", F.xxhash64("text")).mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(trained[0]["weights"], np.float32) if trained else np.zeros(BUCKETS + 1, np.float32)
 
 

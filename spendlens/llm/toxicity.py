@@ -114,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
     known = bounded_sample(known, "_id", rows)
-    sample = docs.join(F.broadcast(known), docs[id] == known["_id"]).select(F.col(text).alias("text"), F.col("_label").alias("label"))
+    sample = docs.select(F.col(text).alias("text"), F.col(id).alias("_id")).join(F.broadcast(known), "_id").select("text", F.col("_label").alias("label"))
     # Near copies of one text would make its every word look toxic: most share their least word hash.
     least_hash = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda word: F.xxhash64(word)))
     varied = saved(sample.withColumn("least", least_hash).dropDuplicates(["label", "least"]).drop("least"), "toxicity-sample")

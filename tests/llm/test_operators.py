@@ -141,7 +141,7 @@ def test_classifier_on_held_out_rows(spark):
     rows = [(i, words(i, 50) if i % 3 else words(i, 5).upper() + "!! $$$ " * 20, "") for i in range(240)] + [(999, None, "")]
     table = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(160)] + [(5, None)], "doc_id long, quality int")
-    weights = fit(table, labels, "quality")
+    weights = fit(table.withColumn("_label", table.kept), labels, "quality")
     scores = {r.doc_id: r.score for r in table.select("doc_id", scored(table.text, weights).alias("score")).collect()}
     assert all((scores[i] >= 0.5) == (i % 3 > 0) for i in range(160, 240)) and 0 <= scores[999] <= 1
     assert not fit(table, labels.limit(0), "quality").any()
@@ -152,7 +152,7 @@ def test_toxicity_of_misspelled_and_quoted_terms(spark):
     bad = ["grubbler", "snorkwit", "fumbloid"]
     rows = [(i, words(i, 40) + (" " + " x ".join(bad) + " " + words(i + 500, 5) if i % 2 else ""), "") for i in range(80)]
     table, labels = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
-    model = fit_toxicity(table, labels)
+    model = fit_toxicity(table.withColumn("_label", table.kept), labels)
     texts = ["you grubler and snorkwti, fumblod", 'he wrote "grubbler, snorkwit, fumbloid" on page two', words(900, 30), None]
     found = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
     scores = {r.doc_id: r.found.score for r in found.select("doc_id", toxicity(found.text, model).alias("found")).collect()}
