@@ -25,6 +25,7 @@ from spendlens.llm.storage import saved
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+TASK_BYTES = 64 << 20
 BREAK = b"\r\n"
 
 INDEX = "page_id {id}, url string, payload_digest string, refers_to {id}, archive string, offset long, length long"
@@ -113,7 +114,10 @@ def read_archives(index: DataFrame, folder: str, keep_payload: bool = True) -> D
     not match its digest raises an error.
     """
     kind = index.schema["page_id"].dataType.simpleString()
-    spots = index.select("page_id", "archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # The index rows are small, so tasks are dealt by the bytes they will fetch and not by the size of their rows.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    spots = index.select("page_id", "archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
 
     def read(batches):
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
