@@ -81,15 +81,11 @@ def late_deliveries(deliveries: DataFrame, deadline_month: int = 4, deadline_day
 
 def delivery_reconciliation(deliveries: DataFrame, expense_lines: DataFrame) -> DataFrame:
     """Deliveries without lines (``no_lines``) and lines of unlisted deliveries (``not_listed``)."""
-    listed = deliveries.select("delivery_id").distinct()
+    listed = deliveries.select("delivery_id").distinct().withColumn("listed", F.lit(True))
     lines = expense_lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
-    no_lines = listed.join(lines, on="delivery_id", how="left_anti").select(
-        "delivery_id", F.lit("no_lines").alias("issue"), F.lit(0).cast("bigint").alias("lines")
-    )
-    not_listed = lines.join(listed, on="delivery_id", how="left_anti").select(
-        "delivery_id", F.lit("not_listed").alias("issue"), "lines"
-    )
-    return no_lines.unionByName(not_listed)
+    issue = F.when(F.col("lines").isNull(), "no_lines").when(F.col("listed").isNull(), "not_listed")
+    both = listed.join(lines, on="delivery_id", how="full_outer").withColumn("issue", issue)
+    return both.where(F.col("issue").isNotNull()).select("delivery_id", "issue", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
 def current_declarations(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:

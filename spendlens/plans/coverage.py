@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import accounts, deliveries, ledger as ledger_ops, quality, validation
 from spendlens.plans import defaults
-from spendlens.plans.indicators import ledger_of
+from spendlens.plans.indicators import focus_year, ledger_of
 from spendlens.session import work_path
 from spendlens.sources.tables import read_table
 
@@ -35,8 +35,10 @@ def dimension_values_job(
 ) -> DataFrame:
     """Selectable values of every dimension over the whole year span."""
     ledger = ledger_of(spark, tables_dir)
-    first, last = defaults.year_span(ledger)
-    return quality.dimension_values(ledger, first if year_from is None else year_from, last if year_to is None else year_to)
+    if year_from is None or year_to is None:
+        first, last = defaults.year_span(ledger)
+        year_from, year_to = first if year_from is None else year_from, last if year_to is None else year_to
+    return quality.dimension_values(ledger, year_from, year_to)
 
 
 def hierarchy_pairs_job(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
@@ -71,8 +73,7 @@ def intra_budget_split_job(
 ) -> DataFrame:
     """Intra-budget against other paid money for the focus entity in the reference year."""
     ledger = ledger_of(spark, tables_dir)
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     return quality.intra_budget_split(ledger, year, focus, match)
 
 

@@ -30,6 +30,18 @@ def year_span(ledger: DataFrame) -> tuple[int, int]:
     return row[0], row[1]
 
 
+def span_and_focus(ledger: DataFrame) -> tuple[int, int, str]:
+    """Least and greatest fiscal year and the default focus entity, from one pass over two columns."""
+    counts = ledger.groupBy("fiscal_year", "entity").agg(F.count(F.lit(1)).alias("n"))
+    per_entity = counts.groupBy("entity").agg(F.sum("n").alias("n"), F.min("fiscal_year").alias("first"), F.max("fiscal_year").alias("last"))
+    # The least of (-rows, name) is the busiest entity, ties by name.
+    busiest = F.min(F.when(F.col("entity").isNotNull(), F.struct((-F.col("n")).alias("order"), "entity")))
+    row = per_entity.agg(F.min("first").alias("first"), F.max("last").alias("last"), busiest.alias("busiest")).first()
+    if row["last"] is None or row["busiest"] is None:
+        raise EmptyLedger("no fiscal year or no entity in the ledger; pass the years and the focus explicitly")
+    return row["first"], row["last"], row["busiest"]["entity"]
+
+
 def busiest_entities(ledger: DataFrame, k: int = 2) -> list[str]:
     """The ``k`` entities with the most ledger rows, ties by name."""
     rows = (

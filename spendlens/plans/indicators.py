@@ -14,6 +14,29 @@ def ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_expense_lines(read_table(spark, tables_dir, "expense_lines"))
 
 
+def focus_year(ledger, year, focus):
+    """Missing ones of year and focus, from one pass."""
+    if year is None and focus is None:
+        _, last, focus = defaults.span_and_focus(ledger)
+        return last - 1, focus
+    return (
+        defaults.reference_year(ledger) if year is None else year,
+        defaults.focus_entity(ledger) if focus is None else focus,
+    )
+
+
+def _focus_span(ledger, year_from, year_to, focus):
+    """Missing ones of first year, last year and focus, from one pass."""
+    if None in (year_from, year_to) or focus is None:
+        first, last, busiest = defaults.span_and_focus(ledger)
+        return (
+            first if year_from is None else year_from,
+            last if year_to is None else year_to,
+            busiest if focus is None else focus,
+        )
+    return year_from, year_to, focus
+
+
 def execution_rate_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Execution rate per entity and function for a year (default: the reference year)."""
     ledger = ledger_of(spark, tables_dir)
@@ -38,8 +61,7 @@ def entity_overview_job(
 ) -> DataFrame:
     """Headline totals of the focus entity in the reference year."""
     ledger = ledger_of(spark, tables_dir)
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     return execution.entity_overview(ledger, year, focus)
 
 
@@ -48,8 +70,7 @@ def execution_vs_peers_job(
 ) -> DataFrame:
     """Focus entity's rates against the all-entity mean, per function."""
     ledger = ledger_of(spark, tables_dir)
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     return execution.execution_vs_peers(ledger, year, focus)
 
 
@@ -62,18 +83,26 @@ def execution_vs_peers_all_job(
 ) -> DataFrame:
     """Mean rate per function with the focus entity's rate, keeping functions it lacks."""
     ledger = ledger_of(spark, tables_dir)
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     return execution.execution_vs_peers_all(ledger, year, focus, match)
 
 
 def _drill_down_parameters(ledger, year, focus, function):
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     function = defaults.focus_function(ledger, year, focus) if function is None else function
     return year, focus, function
 
 
+def _function_trend_parameters(ledger, year_from, year_to, focus, function):
+    """Span, focus and function of a trend; the default function is that of the ledger's reference year."""
+    if function is None:
+        first, last, busiest = defaults.span_and_focus(ledger)
+        year_from, year_to = first if year_from is None else year_from, last if year_to is None else year_to
+        focus = busiest if focus is None else focus
+        return year_from, year_to, focus, defaults.focus_function(ledger, last - 1, focus)
+    return *_focus_span(ledger, year_from, year_to, focus), function
+
+
 def subfunction_execution_job(
     spark: SparkSession,
     tables_dir: str,
@@ -119,10 +148,7 @@ def execution_trend_job(
 ) -> DataFrame:
     """The focus entity's execution of one function over all years."""
     ledger = ledger_of(spark, tables_dir)
-    first, last = defaults.year_span(ledger)
-    year_from = first if year_from is None else year_from
-    year_to = last if year_to is None else year_to
-    year, focus, function = _drill_down_parameters(ledger, None, focus, function)
+    year_from, year_to, focus, function = _function_trend_parameters(ledger, year_from, year_to, focus, function)
     return execution.execution_trend(ledger, year_from, year_to, focus, function)
 
 
@@ -135,8 +161,7 @@ def relative_execution_index_job(
 ) -> DataFrame:
     """Focus execution index against the mean for every function of the year."""
     ledger = ledger_of(spark, tables_dir)
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year, focus = focus_year(ledger, year, focus)
     functions = defaults.function_names(ledger, year) if functions is None else functions
     return execution.relative_execution_index(ledger, year, focus, functions)
 
@@ -186,12 +211,6 @@ def approx_rate_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return execution.approx_rate_quantiles(ledger_of(spark, tables_dir))
 
 
-def _focus_year(ledger, year, focus):
-    year = defaults.reference_year(ledger) if year is None else year
-    focus = defaults.focus_entity(ledger) if focus is None else focus
-    return year, focus
-
-
 def per_capita_job(
     spark: SparkSession, tables_dir: str, year: int | None = None, functions: list[str] | None = None
 ) -> DataFrame:
@@ -217,10 +236,7 @@ def per_capita_rank_job(
 
 
 def _trend_parameters(ledger, year_from, year_to, focus, functions):
-    first, last = defaults.year_span(ledger)
-    year_from = first if year_from is None else year_from
-    year_to = last if year_to is None else year_to
-    focus = defaults.focus_entity(ledger) if focus is None else focus
+    year_from, year_to, focus = _focus_span(ledger, year_from, year_to, focus)
     functions = defaults.function_names(ledger, year_from, year_to) if functions is None else functions
     return year_from, year_to, focus, functions
 
@@ -256,7 +272,7 @@ def spend_composition_job(
 ) -> DataFrame:
     """Split of the focus entity's paid money across subfunctions (level 2) or functions (level 1)."""
     ledger = ledger_of(spark, tables_dir)
-    year, focus = _focus_year(ledger, year, focus)
+    year, focus = focus_year(ledger, year, focus)
     return composition.spend_composition(ledger, year, focus, level)
 
 
@@ -265,7 +281,9 @@ def function_share_job(
 ) -> DataFrame:
     """Weight of one function in every entity's paid money."""
     ledger = ledger_of(spark, tables_dir)
-    year, focus, function = _drill_down_parameters(ledger, year, None, function)
+    if function is None:
+        year, _, function = _drill_down_parameters(ledger, year, None, None)
+    year = defaults.reference_year(ledger) if year is None else year
     return composition.function_share(ledger, year, function)
 
 
@@ -294,10 +312,7 @@ def share_trend_job(
 ) -> DataFrame:
     """One function's share over all years: the focus entity against the mean."""
     ledger = ledger_of(spark, tables_dir)
-    first, last = defaults.year_span(ledger)
-    year_from = first if year_from is None else year_from
-    year_to = last if year_to is None else year_to
-    _, focus, function = _drill_down_parameters(ledger, None, focus, function)
+    year_from, year_to, focus, function = _function_trend_parameters(ledger, year_from, year_to, focus, function)
     return composition.share_trend(ledger, year_from, year_to, focus, function)
 
 
@@ -310,7 +325,7 @@ def focus_diagnostic_job(
 ) -> DataFrame:
     """Rate, per-capita spending and share of the focus entity beside the means, per function."""
     ledger = ledger_of(spark, tables_dir)
-    year, focus = _focus_year(ledger, year, focus)
+    year, focus = focus_year(ledger, year, focus)
     functions = defaults.function_names(ledger, year) if functions is None else functions
     return composition.focus_diagnostic(ledger, year, focus, functions)
 
