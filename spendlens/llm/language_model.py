@@ -34,6 +34,8 @@ LOWEST = -12.0
 BATCH_WORDS = 1_000_000
 # Stands after every text and, as a context, before it; no word holds a space.
 END = np.uint64(xxh64_intdigest(b" "))
+# What is counted in each block of texts, and how it is stored on the way to its share of the trie.
+COUNTED = {"words": "<u8", "counts": "<u4", "kinds": "<u4", "followers": "<u8", "together": "<u4"}
 
 
 def token_hashes(texts: list[bytes | None]):
@@ -51,13 +53,10 @@ def token_hashes(texts: list[bytes | None]):
         yield np.concatenate(hashes), np.array(sizes)
 
 
-def _contexts(tokens: np.ndarray) -> np.ndarray:
-    return np.concatenate([[END], tokens[:-1]])
-
-
-def _pairs(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    half = np.uint64(32)
-    return (contexts >> half << half) | (tokens >> half)
+def _pairs(places: np.ndarray, tokens: np.ndarray, words: int) -> np.ndarray:
+    """Keys of pairs: the context's place among ``words``, then as much of the token's hash as 64 bits leave room for."""
+    width = np.uint64(words.bit_length())
+    return (places.astype(np.uint64) << (np.uint64(64) - width)) | (tokens >> width)
 
 
 def _encode(p: np.ndarray) -> np.ndarray:
@@ -68,25 +67,34 @@ def _decode(codes: np.ndarray) -> np.ndarray:
     return 10 ** (codes.astype(np.float64) * (LOWEST / CODES))
 
 
-def _total(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys."""
-    key, n = np.frombuffer(b"".join(keys), "<u8"), np.frombuffer(b"".join(counts), "<u4")
-    order = np.argsort(key)
-    key, n = key[order], n[order]
-    first = np.nonzero(np.append(True, key[1:] != key[:-1]))[0] if len(key) else np.array([], np.int64)
-    return key[first], np.add.reduceat(n.astype(np.int64), first) if len(key) else n.astype(np.int64)
+def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the counts of equal keys; there is at least one."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
+    return keys[first], np.add.reduceat(counts.astype(np.int64), first)
+
+
+def count_pairs(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of a block, their counts and numbers of different followers, then these followers, word by word, and their counts."""
+    words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    # The last token, an end, stands before the first one.
+    pairs, together = np.unique(np.roll(place, 1) * len(words) + place, return_counts=True)
+    context, follower = np.divmod(pairs, len(words))
+    return words, counts, np.bincount(context, minlength=len(words)), words[follower], together
 
 
-def trie_levels(words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, together: np.ndarray, shard_bits: int) -> dict[str, np.ndarray]:
-    """The arrays of one share of the trie from its sorted words, sorted pairs and their counts."""
+def trie_levels(words: np.ndarray, counts: np.ndarray, kinds: np.ndarray, followers: np.ndarray, together: np.ndarray, shard_bits: int) -> dict[str, np.ndarray]:
+    """The arrays of one share of the trie from what :func:`count_pairs` found in all blocks."""
+    found = words
+    words, counts = _total(found, counts)
+    pairs, together = _total(_pairs(np.repeat(np.searchsorted(words, found), kinds), followers, len(words)), together)
+    context = (pairs >> np.uint64(64 - len(words).bit_length())).astype(np.int64)
     within = np.uint64((1 << (64 - shard_bits)) - 1)
-    context = np.searchsorted(words >> np.uint64(32), pairs >> np.uint64(32))
-    follow = (context.astype(np.uint64) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF))
-    kinds = np.bincount(context, minlength=len(words))
     arrays = {f"words.{k}": v for k, v in build(words & within, 1 << (64 - shard_bits)).items()}
-    arrays |= {f"pairs.{k}": v for k, v in build(follow, max(len(words), 1) << 32).items()}
+    arrays |= {f"pairs.{k}": v for k, v in build(pairs, len(words) << (64 - len(words).bit_length())).items()}
     arrays["counts"] = counts.astype(np.uint64)
-    arrays["rest"] = _encode(np.where(kinds > 0, DISCOUNT * kinds / counts, 1.0))
+    arrays["rest"] = _encode(DISCOUNT * np.bincount(context, minlength=len(words)) / counts)
     arrays["share"] = _encode((together - DISCOUNT) / counts[context])
     return arrays
 
@@ -131,7 +139,7 @@ class LanguageModel:
 
     def _look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count of each token, and of each (context, token) pair its share and the context's rest."""
-        contexts = _contexts(tokens)
+        contexts = np.roll(tokens, 1)
         count, share, rest = np.zeros(len(tokens)), np.zeros(len(tokens)), np.ones(len(tokens))
         shards = (contexts >> np.uint64(64 - self.shard_bits)).astype(np.int64)
         order = np.argsort(shards.astype(np.uint16), kind="stable")
@@ -144,7 +152,7 @@ class LanguageModel:
                 own, place = own[place >= 0], place[place >= 0]
                 count[own - 1] = levels["counts"][place]
                 rest[own] = _decode(levels["rest"][place])
-                follow = find(levels["pairs"], (place.astype(np.uint64) << np.uint64(32)) | (tokens[own] >> np.uint64(32)))
+                follow = find(levels["pairs"], _pairs(place, tokens[own], len(levels["counts"])))
                 share[own[follow >= 0]] = _decode(levels["share"][follow[follow >= 0]])
         return count, share, rest
 
@@ -174,25 +182,23 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     def count(batches):
         for batch in batches:
             for tokens, _ in token_hashes(batch.column(0).cast(pa.binary()).to_pylist()):
-                rows = []
-                for level, keys in enumerate((tokens, _pairs(_contexts(tokens), tokens))):
-                    keys, n = np.unique(keys, return_counts=True)
-                    edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                    rows += [(i, level, keys[a:b].tobytes(), n[a:b].astype("<u4").tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["shard", "level", "keys", "counts"])
+                found = count_pairs(tokens)
+                edges = np.searchsorted(found[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                pair_edges = np.append(0, np.cumsum(found[2]))[edges]
+                rows = {"shard": pa.array(np.nonzero(np.diff(edges))[0], pa.int32())}
+                for (name, kind), array, cuts in zip(COUNTED.items(), found, [edges] * 3 + [pair_edges] * 2):
+                    rows[name] = pa.array([array[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:]) if b > a], pa.binary())
+                yield pa.RecordBatch.from_pydict(rows)
 
     def store(batches):
         shares = {}
         for batch in batches:
-            for shard, level, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                held = shares.setdefault(shard, {0: ([], []), 1: ([], [])})[level]
-                held[0].append(keys)
-                held[1].append(counts)
+            for shard, *found in zip(*(column.to_pylist() for column in batch.columns)):
+                for held, part in zip(shares.setdefault(shard, [[] for _ in COUNTED]), found):
+                    held.append(part)
         target, root = pyarrow.fs.FileSystem.from_uri(folder)
         for shard in list(shares):
-            levels = shares.pop(shard)
-            words, counts = _total(*levels[0])
-            arrays = trie_levels(words, counts, *_total(*levels[1]), bits)
+            arrays = trie_levels(*(np.frombuffer(b"".join(parts), kind) for parts, kind in zip(shares.pop(shard), COUNTED.values())), bits)
             layout, at, name = [], 0, uuid.uuid4().hex
             with target.open_output_stream(f"{root}/{name}", compression=None) as file:
                 for key, array in arrays.items():
@@ -201,9 +207,9 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                     file.write(data)
                     at += len(data)
             layout = json.dumps({"file": name, "arrays": layout})
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "layout": [layout], "tokens": [int(counts.sum())], "kinds": [len(words)]})
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "layout": [layout], "tokens": [int(arrays["counts"].sum())], "kinds": [len(arrays["counts"])]})
 
-    counted = docs.select(text).mapInArrow(count, "shard int, level int, keys binary, counts binary")
+    counted = docs.select(text).mapInArrow(count, ", ".join(["shard int", *(f"{name} binary" for name in COUNTED)]))
     rows = counted.repartition(parts, "shard").mapInArrow(store, "shard int, layout string, tokens long, kinds long").collect()
     return LanguageModel(folder, bits, {row["shard"]: row["layout"] for row in rows}, sum(row["tokens"] for row in rows), sum(row["kinds"] for row in rows))
 

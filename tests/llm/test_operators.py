@@ -183,6 +183,18 @@ def test_language_model_counts(spark):
     assert rows[1].score > rows[1].base_score
 
 
+def test_language_model_keeps_words_with_similar_hashes_apart(spark):
+    # The 64-bit hashes of the first two words share their upper half.
+    table = spark.createDataFrame([(1, "mentell a mentell b stouing%%% a", "")], DOCS)
+    model = fit_language_model(table)
+    found = table.select(model_scores(table.text, model).alias("found")).first().found
+    # Seven tokens of five kinds.  Each pair: (times together - 0.75) / context + 0.75 * followers / context * word share.
+    plain = {word: (n + 1) / 13 for word, n in {"mentell": 2, "a": 2, "b": 1, "stouing%%%": 1, "end": 1}.items()}
+    p = lambda context, followers, word: 0.25 / context + 0.75 * followers / context * plain[word]
+    pairs = [p(1, 1, "mentell"), p(2, 2, "a"), p(2, 2, "mentell"), p(2, 2, "b"), p(1, 1, "stouing%%%"), p(1, 1, "a"), p(2, 2, "end")]
+    assert found.score == pytest.approx(np.log10(pairs).sum(), abs=0.01)
+
+
 def test_archives_read_back(spark):
     table = spark.createDataFrame([(1, "u", "same", 0), (2, "v", "same", 0), (3, None, None, 0), (4, "w", "é\r\n\r\nWARC/1.1", 0), (5, "x", "", 0)], "page_id long, url string, html string, length int")
     folder = temporary_folder(spark, "warc-test")
