@@ -4,8 +4,9 @@ The terms form a trie.  A Levenshtein automaton walks it together with the
 word: its states are (trie node, edits so far) pairs, and sets of them are
 turned into single states the first time a word needs them, so later words pay
 one table lookup per letter.  An edit inserts, drops or replaces a letter or
-swaps two neighbours; the first letter must be right, which keeps the automaton
-small and common words apart.
+swaps two neighbours, anywhere in a word.  Only the last letter of a word
+beginning cannot be replaced: any letter may follow a beginning, so that would
+search for a shorter one.
 """
 
 PREFIX = "*"
@@ -23,7 +24,7 @@ class FuzzyLexicon:
         self.children, self.ends, self.most = [{}], [[]], [0]
         for term in sorted(set(terms)):
             stem, begins = term.removesuffix(PREFIX), term.endswith(PREFIX)
-            allowed = max(0, allowed_edits(stem) - begins)
+            allowed = allowed_edits(stem)
             node = 0
             self.most[0] = max(self.most[0], allowed)
             for letter in stem:
@@ -60,32 +61,33 @@ class FuzzyLexicon:
             self.next.append({})
             begun, whole = [], []
             for node, edits, waiting in pairs:
-                if waiting:
-                    continue
-                for term, begins, allowed in self.ends[node]:
-                    if edits <= allowed:
-                        (begun if begins else whole).append((edits, term))
-                for child in self.children[node].values() if node else ():
+                if waiting in ("", PREFIX):
+                    found = begun if waiting else whole
+                    found += [(edits, term) for term, begins, allowed in self.ends[node] if begins == bool(waiting) and edits <= allowed]
+                for child in () if waiting else self.children[node].values():
                     whole += [(edits + 1, term) for term, begins, allowed in self.ends[child] if not begins and edits < allowed]
             self.begun.append(min(begun, default=None))
             self.whole.append(min(whole, default=None))
         return self.known[pairs]
 
     def _step(self, state: int, letter: str) -> set:
-        out = set()
+        # Nodes whose own letter the word has; only there can a beginning end, which PREFIX marks.
+        out, right = set(), set()
         for node, edits, waiting in self.sets[state]:
             if waiting:
                 if letter == waiting:
-                    out.add((node, edits, ""))
+                    right.add((node, edits))
                 continue
             if letter in self.children[node]:
-                out.add((self.children[node][letter], edits, ""))
-            if edits >= self.most[node] or not node:
+                right.add((self.children[node][letter], edits))
+            if edits >= self.most[node]:
                 continue
             out.add((node, edits + 1, ""))
             for skipped, child in self.children[node].items():
                 out.add((child, edits + 1, ""))
                 if letter in self.children[child]:
-                    out.add((self.children[child][letter], edits + 1, ""))
+                    right.add((self.children[child][letter], edits + 1))
                     out.add((self.children[child][letter], edits + 1, skipped))
+        out |= {(node, edits, "") for node, edits in right}
+        out |= {(node, edits, PREFIX) for node, edits in right if any(begins for _, begins, _ in self.ends[node])}
         return {(node, edits, waiting) for node, edits, waiting in out if edits <= self.most[node]}

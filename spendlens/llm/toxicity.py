@@ -39,24 +39,26 @@ ADDRESSING = frozenset("you your youre ur tú eres usted tu es vous êtes du bis
 
 @dataclass
 class ToxicityModel:
-    """Lexicon, clean words that resemble a term, and the weights of the hits."""
+    """Lexicon, clean words that resemble a term, the weights of the hits, and beginnings of terms that clean words resemble but for the first letter."""
 
     terms: list[str]
     exceptions: frozenset[str] = frozenset()
     weights: np.ndarray = field(default_factory=lambda: np.array([1.5, 1.0, 0.2, 0.1, -3.0]))
+    crowded: frozenset[str] = frozenset()
 
     def __post_init__(self):
         self._lexicon, self._seen, self._pieces = FuzzyLexicon(self.terms), {}, set()
 
     def __reduce__(self):
-        return ToxicityModel, (self.terms, self.exceptions, self.weights)
+        return ToxicityModel, (self.terms, self.exceptions, self.weights, self.crowded)
 
     def _find(self, word: str) -> tuple[int, str] | None:
         if word not in self._seen:
             if len(self._seen) >= REMEMBERED:
                 self._seen.clear()
             found = self._lexicon.find(word)
-            self._seen[word] = None if found and found[0] and word in self.exceptions else found
+            clean = found and found[0] and (word in self.exceptions or (word[0] != found[1][0] and found[1][: STEMS[0]] in self.crowded))
+            self._seen[word] = None if clean else found
         return self._seen[word]
 
     def _clean(self, text: str) -> bool:
@@ -135,14 +137,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
 
     rows = sample.mapInArrow(find, "label int, hits string").collect()
     examples = [(row["label"], json.loads(row["hits"])) for row in rows]
-    # What the whole sample shows to be as common in clean documents goes: terms, and words that resemble one.
-    seen = {0: Counter(), 1: Counter()}
-    for label, hits in examples:
-        seen[label].update({hit["word"] if hit["edits"] else (hit["term"],) for hit in hits})
-    common = {what for what, n in seen[0].items() if n > 1 and n * toxic * TELLING > (seen[1][what] + 0.5) * clean}
-    examples = [(label, [hit for hit in hits if (hit["word"] if hit["edits"] else (hit["term"],)) not in common]) for label, hits in examples]
+
+    def common(keys) -> set:
+        """Those of the ``keys`` of hits that the whole sample shows to be as common in clean documents."""
+        seen = {0: Counter(), 1: Counter()}
+        for label, hits in examples:
+            seen[label].update({key for hit in hits for key in keys(hit)})
+        return {key for key, n in seen[0].items() if n > 1 and n * toxic * TELLING > (seen[1][key] + 0.5) * clean}
+
+    # Such terms go, and such words that resemble one.
+    dropped = common(lambda hit: [hit["word"]] if hit["edits"] else [hit["word"], (hit["term"],)])
+    examples = [(label, [hit for hit in hits if (hit["word"] if hit["edits"] else (hit["term"],)) not in dropped]) for label, hits in examples]
+    # Rare clean words are not common one by one, but may crowd around a term and its inflections.
+    other_first = lambda hit: [hit["term"][: STEMS[0]]] if hit["word"][0] != hit["term"][0] else []
+    crowded = common(other_first)
+    examples = [(label, [hit for hit in hits if not crowded.intersection(other_first(hit))]) for label, hits in examples]
     weights = _weigh(np.array([_kinds(hits) for _, hits in examples]).reshape(-1, 4), np.array([label for label, _ in examples]))
-    return ToxicityModel([t for t in terms if (t,) not in common], frozenset(w for w in common if isinstance(w, str)), weights)
+    return ToxicityModel([t for t in terms if (t,) not in dropped], frozenset(w for w in dropped if isinstance(w, str)), weights, frozenset(crowded))
 
 
 def _documents_with(sample: DataFrame, wanted: frozenset | None) -> DataFrame:
@@ -160,16 +171,14 @@ def _documents_with(sample: DataFrame, wanted: frozenset | None) -> DataFrame:
 
 
 def widest_terms(used: dict[str, int]) -> list[str]:
-    """Drop beginnings that stand for one longer term, and terms that a kept beginning covers."""
+    """Drop beginnings that stand for one longer term; words stay beside their beginning, for their own misspellings."""
     stems = {}
     for term in used:
         for n in STEMS:
             if len(term.removesuffix(PREFIX)) > n or (len(term) == n and not term.endswith(PREFIX)):
                 stem = term[:n] + PREFIX
                 stems[stem] = max(stems.get(stem, 0), used[term])
-    kept = {t for t in used if t.endswith(PREFIX) and used[t] > 1.3 * stems.get(t, 0)}
-    covered = lambda t: any(t[:n] + PREFIX in kept for n in STEMS if n < len(t.removesuffix(PREFIX)))
-    return [t for t in used if (t in kept or not t.endswith(PREFIX)) and not covered(t)]
+    return [t for t in used if not t.endswith(PREFIX) or used[t] > 1.3 * stems.get(t, 0)]
 
 
 def _weigh(kinds: np.ndarray, labels: np.ndarray) -> np.ndarray:

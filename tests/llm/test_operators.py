@@ -17,7 +17,7 @@ from spendlens.llm.license_scan import rules, scan
 from spendlens.llm.near_dedup import _crowded_links, allocate, near_groups, near_links
 from spendlens.llm.ngram_classifier import fit, scored
 from spendlens.llm.packing import pack
-from spendlens.llm.toxicity import fit_toxicity, toxicity
+from spendlens.llm.toxicity import fit_toxicity, toxicity, widest_terms
 from spendlens.llm.warc import byte_ranges, read_archives, write_archives
 from spendlens.llm.storage import temporary_folder
 
@@ -165,6 +165,13 @@ def test_fuzzy_lexicon():
     assert {w for w, hit in found.items() if hit} == {"moron", "mroon", "moro", "morons", "mxron", "loweiest"}
 
 
+def test_misspelled_beginnings_and_first_letters():
+    # Made-up insults stand for a real lexicon.
+    lexicon = FuzzyLexicon(widest_terms({"grubbl*": 9, "grubbler": 5, "grubbling": 4, "snorkwit": 5}))
+    found = {w: lexicon.find(w) for w in ("grabbled", "rgubbled", "grubbker", "1norkwit", "norkwit", "xsnorkwit", "grubbled", "grubby", "snork")}
+    assert {w: hit[0] for w, hit in found.items() if hit} == {"grabbled": 1, "rgubbled": 1, "grubbker": 1, "1norkwit": 1, "norkwit": 1, "xsnorkwit": 1, "grubbled": 0}
+
+
 def test_elias_fano():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 33, 3000).astype(np.uint64))
     probe = np.concatenate([values, values + np.uint64(1)])
