@@ -117,9 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
     known = bounded_sample(known, "_id", rows)
     sample = docs.select(F.col(text).alias("text"), F.col(id).alias("_id")).join(F.broadcast(known), "_id").select("text", F.col("_label").alias("label"))
-    # Near copies of one text would make its every word look toxic: most share their least word hash.
-    least_hash = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda word: F.xxhash64(word)))
-    varied = saved(sample.withColumn("least", least_hash).dropDuplicates(["label", "least"]).drop("least"), "toxicity-sample")
+    varied = saved(_without_near_copies(sample), "toxicity-sample")
     totals = {row["label"]: row["count"] for row in varied.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     least = max(4, toxic // 100)
@@ -156,6 +154,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     return ToxicityModel([t for t in terms if (t,) not in dropped], frozenset(w for w in dropped if isinstance(w, str)), weights, frozenset(crowded))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One of the texts of a label that share much, since copies of one text would make its every word look toxic.
+
+    Two texts have the same least hash of their five-word passages as often as
+    they share passages: half-equal texts pass all the independent hashes in 1
+    of 16 cases, texts with a few common words nearly always.
+    """
+    # A column of its own, so that the text is split once and not for each passage.
+    sample = sample.withColumn("words", F.split(F.lower("text"), r"\s+"))
+    last = F.greatest(F.size("words") - 4, F.lit(1))
+    sample = sample.withColumn("passages", F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, 5))))
+    least = {f"least{i}": F.array_min(F.transform("passages", lambda passage, i=i: F.xxhash64(passage, F.lit(i)))) for i in range(4)}
+    sample = sample.withColumns(least).drop("words", "passages")
+    for name in least:
+        sample = sample.dropDuplicates(["label", name])
+    return sample.drop(*least)
+
+
 def _documents_with(sample: DataFrame, wanted: frozenset | None) -> DataFrame:
     """Number of distinct texts that use each term, over ``wanted`` terms if given."""
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.llm.chat_format import END, START, format_chats, learned_text, read_turns
 from spendlens.llm.cutting_stock import fill_patterns
@@ -159,6 +160,17 @@ def test_toxicity_of_misspelled_and_quoted_terms(spark):
     assert scores[0] >= 0.5 > max(scores[1], scores[2], scores[3])
 
 
+def test_toxicity_learns_from_unrelated_texts_with_a_common_word(spark):
+    # Made-up insult; the word with the least hash stands in every text.
+    common = spark.range(20_000).select(F.concat(F.lit("w"), "id").alias("word")).orderBy(F.xxhash64("word")).first().word
+    rows = [(i, f"{words(i, 40)} {common} {'grubbler' if i % 2 else ''}", "") for i in range(80)]
+    # Copies of one text, but for its last word, do not make its words toxic.
+    rows += [(i, f"harmless {words(7, 60)} {i}", "") for i in range(81, 121, 2)]
+    labels = spark.createDataFrame([(row[0], row[0] % 2) for row in rows], "doc_id long, toxic int")
+    terms = fit_toxicity(spark.createDataFrame(rows, DOCS), labels).terms
+    assert "grubbler" in terms and "harmless" not in terms
+
+
 def test_fuzzy_lexicon():
     lexicon = FuzzyLexicon(["moron", "scum", "lowei*"])
     found = {w: lexicon.find(w) for w in ("moron", "mroon", "moro", "morons", "mxron", "maran", "scun", "loweiest", "lower", "")}
