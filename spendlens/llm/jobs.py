@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.decontamination import contained_items
 from spendlens.llm.exact_dedup import exact_groups
+from spendlens.llm.fill_middle import fill_in_middle, original_text
 from spendlens.llm.language_model import fit_language_model, model_scores
 from spendlens.llm.license_scan import license_scan
 from spendlens.llm.near_dedup import near_groups
 from spendlens.llm.ngram_classifier import fit, scored
 from spendlens.llm.packing import pack
+from spendlens.llm.repeated_text import without_repeats
+from spendlens.llm.resampling import resample
 from spendlens.llm.storage import temporary_folder
 from spendlens.llm.toxicity import fit_toxicity, toxicity
 from spendlens.llm.warc import read_archives, write_archives
@@ -89,3 +92,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte runs of earlier ones."""
+    found = without_repeats(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document against the benchmark texts, and the tenth that is drawn."""
+    found = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def middle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with the text read back from it."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("found")).select("doc_id", "found.*")
+    restored = original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
