@@ -104,32 +104,30 @@ def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store
 
     A fiscal year is judged again if it has new rows or if a delivery stored
     for it is no longer current.  Its stored and new rows are reduced to each
-    entity-year's latest accepted delivery, cut from their lineage with a
-    reliable checkpoint (the result is written where part of it is read from)
-    and written over that year alone.  Only when a year is left without rows
-    is the whole store rewritten.  Returns the stored ledger as read back.
+    entity-year's latest accepted delivery and become the year's new version;
+    other years are not touched.  Rows are compared without function names,
+    which are looked up on reading from the labels of all rows ever merged.
+    Returns the stored ledger as read back.
     """
-    from spendlens.sources.ledger_store import has_ledger, read_ledger, write_ledger
+    from spendlens.operators.ledger import label_candidates
+    from spendlens.schema import LABEL_COLUMNS
+    from spendlens.sources.ledger_store import has_ledger, read_ledger, read_rows, write_ledger
 
-    spark = new_rows.sparkSession
-    columns = new_rows.columns
+    spark, columns = new_rows.sparkSession, new_rows.columns
+    rows, labels = new_rows.drop(*LABEL_COLUMNS), label_candidates(new_rows)
     if not has_ledger(spark, store_path):
-        write_ledger(current_declarations(new_rows, deliveries), store_path)
+        write_ledger(current_declarations(rows, deliveries), store_path, labels=labels)
         return read_ledger(spark, store_path, columns)
-    stored = read_ledger(spark, store_path, columns)
+    stored = read_rows(spark, store_path).select(*rows.columns)
     replaced = stored.select("fiscal_year", "delivery_id").distinct().join(current_deliveries(deliveries), "delivery_id", "left_anti")
-    years = new_rows.select("fiscal_year").union(replaced.select("fiscal_year")).distinct().toDF("year")
+    years = rows.select("fiscal_year").union(replaced.select("fiscal_year")).distinct().toDF("year")
     # One row per fiscal year.
     judged = [row["year"] for row in years.collect()]
     touched = F.lit(False)
     for year in judged:
         touched = touched | F.col("fiscal_year").eqNullSafe(F.lit(year))
-    current = current_declarations(stored.where(touched).unionByName(new_rows), deliveries).checkpoint(eager=True)
-    left = {row["fiscal_year"] for row in current.select("fiscal_year").distinct().collect()}
-    emptied = set(judged) - left
-    if emptied:
-        current = stored.where(~touched).unionByName(current).checkpoint(eager=True)
-    write_ledger(current, store_path, replace_years_only=not emptied)
+    current = current_declarations(stored.where(touched).unionByName(rows), deliveries)
+    write_ledger(current, store_path, years=judged, labels=labels)
     return read_ledger(spark, store_path, columns)
 
 

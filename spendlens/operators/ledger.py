@@ -46,23 +46,30 @@ def _classified(staged: DataFrame) -> DataFrame:
     )
 
 
-def function_labels(rows: DataFrame) -> DataFrame:
+def label_candidates(rows: DataFrame, text: str = "account") -> DataFrame:
+    """Labels of each function code with the first year each appears in.
+
+    These are the distinct account texts of function rows over all years and
+    entities, or with ``text`` the function names the rows carry.
+    """
+    named = rows.where(F.col("account_type") == FUNCTION) if text == "account" else rows.where(F.col(text).isNotNull())
+    return named.groupBy("function_code", F.col(text).alias("label")).agg(F.min("fiscal_year").alias("first_year"))
+
+
+def kept_labels(candidates: DataFrame) -> DataFrame:
     """One label per function code: ``(function_code, function_name)``.
 
-    Candidates are the distinct account texts of function rows over all
-    years and entities.  A label's first year is the least fiscal year it
-    appears in; the code keeps the candidate first seen latest, ties going
-    to the greatest text.  The result has at most 100 rows (two-digit
-    codes), so it is safe to broadcast.
+    A code keeps the label first seen latest, ties going to the greatest
+    text.  The result has at most 100 rows (two-digit codes), so it is safe
+    to broadcast.
     """
-    candidates = (
-        rows.where(F.col("account_type") == FUNCTION)
-        .groupBy("function_code", "account")
-        .agg(F.min("fiscal_year").alias("first_year"))
-    )
-    return candidates.groupBy("function_code").agg(
-        F.max(F.struct("first_year", "account")).getField("account").alias("function_name")
-    )
+    latest = F.max(F.struct("first_year", "label")).getField("label")
+    return candidates.groupBy("function_code").agg(latest.alias("function_name"))
+
+
+def function_labels(rows: DataFrame) -> DataFrame:
+    """The label that each function code keeps over all ``rows``."""
+    return kept_labels(label_candidates(rows))
 
 
 def attach_hierarchy(rows: DataFrame, labels: DataFrame | None = None) -> DataFrame:

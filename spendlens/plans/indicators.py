@@ -1,17 +1,35 @@
 """Jobs for the execution, unprocessed-payables, per-capita and composition indicators."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators import composition, execution, per_capita
 from spendlens.operators.deliveries import current_declarations
 from spendlens.operators.ledger import load_expense_lines
 from spendlens.plans import defaults
+from spendlens.schema import LEDGER_COLUMNS
+from spendlens.session import checkpoint_root, has_checkpoint_root
+from spendlens.sources.ledger_store import has_ledger, read_ledger, store_ledger
 from spendlens.sources.tables import read_table
 
 
 def ledger_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger derived from the ``expense_lines`` table of a data folder."""
-    return load_expense_lines(read_table(spark, tables_dir, "expense_lines"))
+    """The stored ledger of a data folder's ``expense_lines`` table.
+
+    The first job over the table parses it and stores the ledger under
+    ``spark.checkpoint.dir``; later ones, in any session, read from it only
+    the years and columns they need.  A table whose files have changed is parsed
+    again.  Where no shared storage is set, every job parses the table.
+    """
+    lines = read_table(spark, tables_dir, "expense_lines")
+    if not has_checkpoint_root(spark):
+        return load_expense_lines(lines)
+    files = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/expense_lines.parquet")
+    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)"))).first()[0]
+    path = f"{checkpoint_root(spark)}/spendlens/stored-ledgers/{state}"
+    if not has_ledger(spark, path):
+        store_ledger(lines, path)
+    return read_ledger(spark, path, LEDGER_COLUMNS)
 
 
 def focus_year(ledger, year, focus):

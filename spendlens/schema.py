@@ -48,6 +48,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+# Looked up by function code, so never stored with the rows.
+LABEL_COLUMNS = ["function_name", "subfunction_name"]
 
 # Raw declaration rows, as extracted from the yearly CSV files.
 EXPENSE_LINES_SCHEMA = T.StructType(

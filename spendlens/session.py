@@ -11,11 +11,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _named_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether the cluster names a folder in ``spark.checkpoint.dir``."""
+    return bool(_named_root(spark))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; raises if the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = _named_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")

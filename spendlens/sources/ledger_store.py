@@ -1,67 +1,133 @@
-"""The ledger at rest: a Parquet dataset partitioned by fiscal year.
+"""The ledger at rest: versions of a Parquet dataset, partitioned by fiscal year.
 
-Partitioning by ``fiscal_year`` lets every single-year indicator read only
-its year's folder (partition pruning), and a rewrite of one year touches
-only that folder.
+Every write puts its rows in a folder of its own, ``write=<id>/fiscal_year=<year>``,
+and then adds one small file that lists the year folders of the new version.
+Readers take the latest listed version, so they see the old ledger until the
+new one is whole, also when a write dies halfway.  A write that replaces some
+years lists the other years' folders as they are.
+
+Function names are not stored with the rows but once, beside them, and joined
+on reading: a label that changes shows at once in every year.
 """
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from spendlens.operators.ledger import attach_hierarchy, kept_labels, label_candidates, typed_lines
+from spendlens.schema import LABEL_COLUMNS, LEDGER_COLUMNS
 
 MARKER = "_SPENDLENS_TABLE"
+VERSIONS = "_versions"
+LABELS = "_labels"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, *names: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path("/".join(names))
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _names(spark: SparkSession, *folder: str) -> list[str]:
+    """Names in a folder; none if it is absent."""
+    fs, hpath = _hadoop_path(spark, *folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a non-empty folder that is not a ledger this library wrote."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return
-    if fs.isDirectory(hpath) and len(fs.listStatus(hpath)) == 0:
-        return
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
-    if not fs.exists(marker):
+    """Refuse to write into a non-empty folder that is not a table this library wrote."""
+    names = _names(spark, path)
+    if names and MARKER not in names:
         raise FileExistsError(f"{path} exists and does not hold a table written by spendlens; refusing to replace it")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
-    fs, hpath = _hadoop_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
-    fs.create(marker, True).close()
+    fs, hpath = _hadoop_path(spark, path, MARKER)
+    fs.create(hpath, True).close()
+
+
+def _version_files(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _names(spark, path, VERSIONS) if name.endswith(".json") and not name.startswith(".")]
+
+
+def _current_version(spark: SparkSession, path: str) -> dict | None:
+    """What the latest version consists of, or None if nothing was ever written whole."""
+    files = _version_files(spark, path)
+    if not files:
+        return None
+    fs, hpath = _hadoop_path(spark, path, VERSIONS, files[-1])
+    stream = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, version: dict) -> None:
+    """Make ``version`` the current one by moving its whole description into place."""
+    number = int(_version_files(spark, path)[-1].split(".")[0]) + 1 if _version_files(spark, path) else 1
+    fs, draft = _hadoop_path(spark, path, VERSIONS, f".{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(version), "utf-8"))
+    stream.close()
+    target = _hadoop_path(spark, path, VERSIONS, f"{number:08d}.json")[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"another write finished version {number} of {path} first")
+
+
+def has_ledger(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a ledger written by :func:`write_ledger`."""
+    return bool(_version_files(spark, path))
 
 
-def write_ledger(ledger: DataFrame, path: str, rebalance: bool = True, replace_years_only: bool = False) -> None:
-    """Replace the ledger dataset at ``path`` with ``ledger``, one folder per fiscal year.
+def write_ledger(
+    ledger: DataFrame, path: str, rebalance: bool = True, years: Iterable[int | None] | None = None, labels: DataFrame | None = None
+) -> None:
+    """Make ``ledger`` the current version of the dataset at ``path``, one folder per fiscal year.
 
     The folder must be absent, empty, or a ledger previously written here
     (it carries a marker file); any other folder is left untouched and an
-    error is raised.  The write replaces the whole dataset, so no row of an
-    earlier run survives.  ``rebalance=False`` keeps the input's partitioning
-    (for a ledger already rebalanced by fiscal year, see ``store_ledger``).
-    ``replace_years_only=True`` replaces only the year folders present in
-    ``ledger`` and keeps the others (dynamic partition overwrite).
+    error is raised.  With ``years`` only these fiscal years are replaced,
+    and one without rows in ``ledger`` disappears; the others stay.  The rows may
+    come from the version that is replaced.  ``rebalance=False`` keeps the
+    input's partitioning (for rows already rebalanced by fiscal year).
+
+    Function names are kept as given; rows without them are named by
+    ``labels`` (see :func:`spendlens.operators.ledger.label_candidates`), by
+    default those of the rows written.  Labels of earlier versions go on
+    competing when only some years are replaced.
     """
     spark = ledger.sparkSession
     _check_replaceable(spark, path)
-    writer = laid_out(ledger, rebalance).write.mode("overwrite").partitionBy("fiscal_year")
-    if replace_years_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
     _mark(spark, path)
-
-
-def has_ledger(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a ledger written by :func:`write_ledger`."""
-    fs, hpath = _hadoop_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, MARKER)
-    return bool(fs.exists(marker))
+    old = _current_version(spark, path)
+    write = f"write=w{uuid.uuid4().hex}"
+    rows = ledger.drop(*LABEL_COLUMNS)
+    laid_out(rows, rebalance).write.partitionBy("fiscal_year").parquet(f"{path}/{write}")
+    folders = [[write, name] for name in _names(spark, path, write) if name.startswith("fiscal_year=")]
+    version = {"schema": rows.schema.jsonValue(), "folders": folders, "labels": None}
+    if old and years is not None:
+        replaced = {_year_folder(year) for year in years} | {name for _, name in folders}
+        version["folders"] += [folder for folder in old["folders"] if folder[1] not in replaced]
+    if "function_code" in rows.columns:
+        if labels is None:
+            named = "function_name" in ledger.columns
+            labels = label_candidates(ledger, "function_name") if named else label_candidates(_stored_rows(spark, path, version))
+        if old and old["labels"] and years is not None:
+            earlier = spark.read.parquet(f"{path}/{LABELS}/{old['labels']}")
+            labels = labels.unionByName(earlier).groupBy("function_code", "label").agg(F.min("first_year").alias("first_year"))
+        labels.write.parquet(f"{path}/{LABELS}/{write}")
+        version["labels"] = write
+    _publish(spark, path, version)
+
+
+def _year_folder(year: int | None) -> str:
+    return f"fiscal_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
 def laid_out(ledger: DataFrame, rebalance: bool = True) -> DataFrame:
@@ -79,41 +145,63 @@ def laid_out(ledger: DataFrame, rebalance: bool = True) -> DataFrame:
     return balanced.sortWithinPartitions(*clustering)
 
 
+def _stored_rows(spark: SparkSession, path: str, version: dict) -> DataFrame:
+    schema = T.StructType.fromJson(version["schema"])
+    if not version["folders"]:
+        return spark.createDataFrame([], schema)
+    folders = ["/".join((path.rstrip("/"), *folder)) for folder in version["folders"]]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the current version as stored, without function names."""
+    version = _current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"{path} holds no ledger")
+    return _stored_rows(spark, path, version)
+
+
 def read_ledger(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a ledger dataset; ``fiscal_year`` comes back from the partition folders.
+    """The current version of a ledger; a later write does not change what this one reads.
 
-    With ``columns`` the result keeps that column order.
+    ``fiscal_year`` comes from the partition folders, so a filter on it reads
+    only its year.  With ``columns`` the result keeps that column order.
     """
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+    version = _current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"{path} holds no ledger")
+    rows = _stored_rows(spark, path, version)
+    if version["labels"]:
+        labels = spark.read.schema("function_code string, label string, first_year int").parquet(f"{path}/{LABELS}/{version['labels']}")
+        rows = attach_hierarchy(rows, kept_labels(labels)).select(*rows.columns, *LABEL_COLUMNS)
+    return rows.select(*columns) if columns else rows
+
+
+def outdated_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of earlier versions and of writes that died: safe to delete when no one reads or writes the ledger."""
+    version = _current_version(spark, path) or {"folders": [], "labels": None}
+    used = {folder[0] for folder in version["folders"]}
+    rows = [f"{path}/{name}" for name in _names(spark, path) if name.startswith("write=") and name not in used]
+    return rows + [f"{path}/{LABELS}/{name}" for name in _names(spark, path, LABELS) if name != version["labels"]]
 
 
 def ledger_sql(
-    spark: SparkSession, ledger: DataFrame, sql: str, args: Mapping[str, Any] | None = None, view: str = "ledger"
+    spark: SparkSession, ledger: DataFrame | str, sql: str, args: Mapping[str, Any] | None = None, view: str = "ledger"
 ) -> DataFrame:
     """Run caller SQL over the ledger registered as a temporary view.
 
-    Values are bound as named parameters (``:year``), never formatted into
-    the text; a list argument binds as an array for ``array_contains``.
+    ``ledger`` is a DataFrame or the path of a stored ledger, whose current
+    version the view then shows; filters on ``fiscal_year`` read only those
+    years.  Values are bound as named parameters (``:year``), never formatted
+    into the text; a list argument binds as an array for ``array_contains``.
     """
-    ledger.createOrReplaceTempView(view)
+    (read_ledger(spark, ledger) if isinstance(ledger, str) else ledger).createOrReplaceTempView(view)
     return spark.sql(sql, args=dict(args or {}))
 
 
 def store_ledger(expense_lines: DataFrame, path: str) -> None:
-    """Build the ledger from raw declaration rows and write it to ``path``.
-
-    Rows are rebalanced by fiscal year before the hierarchy join, so the
-    join runs on balanced tasks.  The label lookup reads only the account
-    and year columns (column pruning), so the costly amount and population
-    parsing runs once.
-    """
-    from spendlens.operators.ledger import attach_hierarchy, function_labels, typed_lines
-    from spendlens.schema import LEDGER_COLUMNS
-
-    rows = typed_lines(expense_lines)
-    labels = function_labels(rows)
-    write_ledger(attach_hierarchy(rows.hint("rebalance", "fiscal_year"), labels).select(*LEDGER_COLUMNS), path, rebalance=False)
+    """Build the ledger from raw declaration rows and write it to ``path``."""
+    write_ledger(typed_lines(expense_lines).select(*(c for c in LEDGER_COLUMNS if c not in LABEL_COLUMNS)), path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -76,13 +76,13 @@ def compact_streamed_ledger(spark: SparkSession, stream_dir: str, out_dir: str)
     """Rewrite a streamed ledger as a compact, laid-out ledger dataset in ``out_dir``.
 
     Every micro-batch of the file sink adds small files to each year folder.
-    This reads only what the sink committed (its metadata log), attaches the
-    hierarchy from all rows, and writes the result with the batch ledger's
-    layout (balanced tasks per year, rows clustered by entity and function).
+    This reads only what the sink committed (its metadata log) and writes it
+    with the batch ledger's layout (balanced tasks per year, rows clustered by
+    entity and function).
     The stream keeps appending to ``stream_dir``; run this on a schedule and
     point readers at ``out_dir``.  Returns the compacted ledger as read back.
     """
     from spendlens.sources.ledger_store import read_ledger, write_ledger
 
-    write_ledger(read_streamed_ledger(spark, stream_dir), out_dir)
+    write_ledger(spark.read.parquet(stream_dir), out_dir)
     return read_ledger(spark, out_dir, LEDGER_COLUMNS)

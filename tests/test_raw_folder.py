@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import types as T
 
 from spendlens.operators.execution import function_panel
-from spendlens.plans.ingest import NothingExtracted, ingest_archives, raw_folder_panel
+from spendlens.plans.ingest import NothingExtracted, check_year_folders, ingest_archives, raw_folder_panel
 from spendlens.sources.archives import archives_from_folder
+from spendlens.sources.ledger_store import read_ledger
 from spendlens.streaming.changelog import changelog_sink, compact_changelog, latest_rows
 from tests.archives import ROW_A, csv_bytes, zip_bytes
 
@@ -21,12 +22,29 @@ def _write(root, files):
 
 def test_raw_folder_panel(spark, scratch, caplog):
     good = zip_bytes({"a.csv": csv_bytes(ROW_A)})
-    _write(f"{scratch}/compact", {"2020/a.zip": good, "2020/b.zip": good[:40], "2021/c.zip": zip_bytes({"readme.txt": b"x"}), "loose.txt": b"x"})
+    _write(f"{scratch}/compact", {"2020/a.zip": good, "2020/b.zip": good[:40], "2021/c.zip": zip_bytes({"readme.txt": b"x"}), "2022/note.txt": b"x", "loose.txt": b"x"})
+    os.makedirs(f"{scratch}/compact/2023")
     panel = raw_folder_panel(spark, f"{scratch}/compact", f"{scratch}/out")
-    assert "fiscal year 2021: no data line" in caplog.text and "skipped 1 files: unreadable" in caplog.text
+    assert all(f"fiscal year {year}" in caplog.text for year in ("2021: no CSV", "2022: no archive", "2023: no archive"))
+    assert "skipped 1 files: unreadable" in caplog.text
     expected = function_panel(ingest_archives(archives_from_folder(spark, f"file://{scratch}/compact"), f"{scratch}/again").ledger)
     assert panel.columns == expected.columns and panel.collect() == expected.collect()
-    assert spark.read.parquet(f"{scratch}/out/ledger").count() == 1
+    assert read_ledger(spark, f"{scratch}/out/ledger").count() == 1
+
+
+def test_year_folders_by_what_they_yield(spark, scratch):
+    head = csv_bytes("")
+    _write(f"{scratch}/in", {
+        "2020/a.zip": zip_bytes({"a.csv": csv_bytes(ROW_A)}), "2020/b.zip": zip_bytes({"b.csv": csv_bytes(ROW_A * 2), "c.csv": head}),
+        "2021/a.zip": zip_bytes({"a.csv": head}), "2022/a.zip": b"no archive", "2023/deep/a.zip": zip_bytes({"a.csv": csv_bytes(ROW_A)}),
+        "202/a.zip": zip_bytes({"a.csv": csv_bytes(ROW_A)}), "loose.zip": b"x",
+    })
+    os.makedirs(f"{scratch}/in/2024")
+    found = {r.year_folder: (r.archives, r.csv_members, r.data_lines, r.status) for r in check_year_folders(spark, f"{scratch}/in").collect()}
+    assert found == {
+        "2020": (2, 3, 3, "read"), "2021": (1, 1, 0, "no_lines"), "2022": (1, 0, 0, "no_csv"),
+        "2023": (0, 0, 0, "no_archive"), "2024": (0, 0, 0, "no_archive"),
+    }
 
 
 def test_raw_folder_without_rows_writes_nothing(spark, scratch):

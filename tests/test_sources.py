@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 from decimal import Decimal
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -76,7 +77,7 @@ def test_inventories(odd_archives):
 def test_ingest_writes_year_folders_and_refuses_empty_input(spark, odd_archives, scratch):
     result = ingest_archives(odd_archives, os.path.join(scratch, "ledger"))
     assert result.ledger.count() == 6
-    assert sorted(os.listdir(os.path.join(scratch, "ledger")))[-4:] == [
+    assert sorted(year.name for year in Path(scratch, "ledger").glob("write=*/fiscal_year=*")) == [
         "fiscal_year=2020",
         "fiscal_year=2021",
         "fiscal_year=2022",
@@ -242,7 +243,7 @@ def test_command_line_ledger_and_rates(spark, small_dir, scratch, capsys):
 
     ledger_dir = os.path.join(scratch, "ledger")
     assert main(["ledger", os.path.join(small_dir, "expense_lines.parquet"), ledger_dir]) == 0
-    years = sorted(name for name in os.listdir(ledger_dir) if name.startswith("fiscal_year="))
+    years = sorted(year.name for year in Path(ledger_dir).glob("write=*/fiscal_year=*"))
     assert years and all(len(name) == len("fiscal_year=2020") for name in years)
     capsys.readouterr()
     assert main(["rates", ledger_dir, "2024"]) == 0
