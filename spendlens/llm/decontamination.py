@@ -26,9 +26,9 @@ def plain_words(text: Column) -> Column:
 
 
 def _hashes(words: Column, count: int) -> Column:
-    """Hash of every run of ``count`` words; of all words together where there are fewer."""
+    """Hash of every run of ``count`` words; none where there are fewer."""
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - count), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(count))))
-    return F.when(F.size(words) >= count, runs).otherwise(F.array(F.xxhash64(F.concat_ws(" ", words))))
+    return F.when(F.size(words) >= count, runs).otherwise(F.array().cast("array<long>"))
 
 
 def _items(benchmark: DataFrame, text: str, id: str, count: int, share: float) -> DataFrame:
@@ -37,12 +37,16 @@ def _items(benchmark: DataFrame, text: str, id: str, count: int, share: float) -
     items = saved(items.select("item_id", F.split("plain", " ").alias("words")), "benchmark-words")
     words = F.col("words")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - count + 1, F.lit(1))), lambda i: F.concat_ws(" ", F.slice(words, i, count)))
+    # An item with fewer words than a shingle is one shingle of its own length.
+    hashes = _hashes(words, count)
+    for fewer in range(1, count):
+        hashes = F.when(F.size(words) == fewer, _hashes(words, fewer)).otherwise(hashes)
     items = items.select(
         F.monotonically_increasing_id().alias("item"),
         "item_id",
-        (F.size(words) < count).alias("short"),
+        F.least(F.size(words), F.lit(count)).alias("run"),
         F.array_distinct(runs).alias("shingles"),
-        F.sort_array(F.array_distinct(_hashes(words, count))).alias("hashes"),
+        F.sort_array(F.array_distinct(hashes)).alias("hashes"),
     )
     needed = F.ceil(F.size("hashes") * F.lit(share)).cast("int")
     return saved(items.withColumn("needed", needed).withColumn("hashes", F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)), "benchmark-items")
@@ -56,28 +60,32 @@ def contained_items(
 
     Returns ``id``, ``item_id``, ``item_shingles`` (distinct shingles of the
     item), ``shared_shingles`` and ``containment``.  Case and punctuation do
-    not count.  An item with fewer words than a shingle matches only texts
-    with exactly its words.  NULL or empty texts match nothing, repeated rows
+    not count.  An item with fewer words than a shingle must stand in the
+    document as a whole; leave out items so short that any text holds them.  NULL or empty texts match nothing, repeated rows
     give one pair, and rows with equal ids are judged together.
     """
     items = _items(benchmark, item_text, item_id, shingle_words, containment)
-    classes = items.groupBy(F.floor(F.log2("needed")).alias("class")).agg(F.min("needed").alias("least"), F.max(F.element_at("hashes", -1)).alias("most"))
-    bounds = [(row["least"], row["most"]) for row in classes.collect()]
+    classes = items.groupBy("run", F.floor(F.log2("needed")).alias("class")).agg(F.min("needed").alias("least"), F.max(F.element_at("hashes", -1)).alias("most"))
+    found = classes.collect()
+    bounds = [(row["least"], row["most"]) for row in found if row["run"] == shingle_words]
+    short = sorted((row["run"], row["most"]) for row in found if row["run"] < shingle_words)
     sketches = saved(items.select("item", F.explode("hashes").alias("hash")), "benchmark-sketches")
 
     worded = docs.select(F.col(id).alias("id"), F.split(plain_words(F.col(text)), " ").alias("words"))
-    offered = worded.select("id", _hashes(F.col("words"), shingle_words).alias("hashes"))
+    offered = worded.select("id", "words", _hashes(F.col("words"), shingle_words).alias("hashes"))
     lowest = F.lit(-(2**63))
     bound = F.greatest(lowest, lowest, *(F.when(F.size("hashes") >= least, F.lit(most)).otherwise(lowest) for least, most in bounds))
-    offered = offered.select("id", "hashes", bound.alias("bound"))
-    offered = offered.select("id", F.explode(F.filter("hashes", lambda h: h <= F.col("bound"))).alias("hash"))
+    offered = offered.select("id", "words", "hashes", bound.alias("bound"))
+    upto = lambda hashes, most: F.filter(hashes, lambda h: h <= most)
+    kept = [upto("hashes", F.col("bound")), *(upto(_hashes(F.col("words"), run), F.lit(most)) for run, most in short)]
+    offered = offered.select("id", F.explode(F.concat(*kept) if short else kept[0]).alias("hash"))
     candidates = saved(offered.join(sketches, "hash").select("id", "item").distinct(), "benchmark-candidates")
 
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     texts = texts.join(candidates.withColumnRenamed("id", "at"), F.col("id").eqNullSafe(F.col("at")))
     texts = texts.select("id", "item", F.concat(F.lit(" "), plain_words(F.col("text")), F.lit(" ")).alias("plain"))
-    holds = lambda s: F.when(F.col("short"), F.col("plain") == F.concat(F.lit(" "), s, F.lit(" "))).otherwise(F.contains("plain", F.concat(F.lit(" "), s, F.lit(" "))))
-    found = texts.join(items.select("item", "item_id", "short", "shingles", "needed"), "item").select(
+    holds = lambda s: F.contains("plain", F.concat(F.lit(" "), s, F.lit(" ")))
+    found = texts.join(items.select("item", "item_id", "shingles", "needed"), "item").select(
         "id", "item_id", F.size("shingles").alias("item_shingles"), "needed", F.size(F.filter("shingles", holds)).alias("shared_shingles")
     )
     found = found.where("shared_shingles >= needed").withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))

@@ -4,7 +4,8 @@ Documents start in groups of equal byte length and equal first bytes.  Each
 round reads the next digit (a run of successive bytes) of every document that
 still shares a group and splits the groups by it, until a group holds one
 document or its texts have ended.  Texts are compared byte by byte through the
-digits, so no digest decides equality.
+digits, so no digest decides equality.  Digits grow from round to round, so
+that equal texts of any length end after a few.
 
 Groups are counted by partial aggregation and looked up through a join that
 adaptive execution can split, so a text copied into a third of all rows costs
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.storage import saved
 
 FIRST_DIGIT = 32
-DIGITS = (512, 8192, 65536)
+NEXT_DIGIT = 512
+GROWTH = 16
 
 
 def _digit(data: Column, width: int) -> Column:
@@ -54,7 +56,7 @@ def exact_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", carry:
     active = placed.where("group is not null").select("uid", "id", "group", data.alias("rest")).withColumn("rest", _after(FIRST_DIGIT))
     ended, depth = [], 0
     while True:
-        active = _split(active, DIGITS[min(depth, len(DIGITS) - 1)])
+        active = _split(active, min(NEXT_DIGIT * GROWTH**depth, 2**31 - 2))
         ended.append(active.where("ended").select("uid", "keeper", "size"))
         active = active.where("not ended").select("uid", "id", "group", "rest")
         depth += 1

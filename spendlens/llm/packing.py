@@ -31,7 +31,7 @@ END_ID = 0
 # Split pattern and end-of-text token of the byte-level BPE vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-LONG_RUN = re.compile(r"\S{2000}")
+LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
 
 
 @lru_cache(maxsize=2)
@@ -39,7 +39,8 @@ def encoder(vocabulary: str):
     """Text -> token ids for a byte-level BPE ``vocabulary`` (a tokenizers JSON file, its ranks file beside it).
 
     The ranks give the same ids several times faster; texts with very long
-    unbroken runs go through the JSON tokenizer, which stays fast on them.
+    runs of blanks or of anything else go through the JSON tokenizer, which
+    copes with them.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -57,6 +58,12 @@ def encoder(vocabulary: str):
     return encode
 
 
+def _classes(width: int) -> tuple[int, int]:
+    """Ids per length class, and number of classes, at most ``CLASSES``."""
+    step = -(-width // CLASSES)
+    return step, width // step
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", id: str = "doc_id", width: int = WIDTH, keep_ids: bool = True) -> DataFrame:
     """Pieces of at most ``width`` ids of every document, each document ended by id 0.
 
@@ -65,12 +72,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", id: str =
     has its length ``class`` and its ``rank`` among its task's (``part``)
     pieces of that class.
     """
-    step = width // CLASSES
+    step, classes = _classes(width)
     fields = [StructField(name, LongType()) for name in ("start", "length", "doc_tokens", "ids_crc32", "class", "part", "rank")]
     schema = StructType([StructField("id", docs.schema[id].dataType), *fields, StructField("ids", BinaryType())])
 
     def cut(batches):
-        encode, part, ranks = encoder(vocabulary), TaskContext.get().partitionId(), [0] * (width // step + 2)
+        encode, part, ranks = encoder(vocabulary), TaskContext.get().partitionId(), [0] * (classes + 1)
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(1)):
@@ -78,7 +85,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", id: str =
                 for start in range(0, len(tokens), width):
                     ids = tokens[start : start + width].tobytes()
                     length = len(ids) // 4
-                    kind = -(-length // step)
+                    kind = min(-(-length // step), classes)
                     rows.append((i, start, length, len(tokens), crc32(ids), kind, part, ranks[kind], ids if keep_ids else None))
                     ranks[kind] += 1
                 if len(rows) >= 4000:
@@ -103,7 +110,7 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", id: str = "doc_id
     """
     pieces = saved(token_pieces(docs, vocabulary, text, id, width, keep_ids), "pieces")
     counts = saved(pieces.groupBy("class", "part").agg((F.max("rank") + 1).alias("n")), "piece-counts")
-    demand = np.zeros(CLASSES + 1, np.int64)
+    demand = np.zeros(_classes(width)[1] + 1, np.int64)
     for row in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
         demand[row["class"]] = row["n"]
     places = docs.sparkSession.createDataFrame(_places(demand), "kind long, low long, high long, copies long, first long, slot long")
@@ -124,11 +131,11 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", id: str = "doc_id
 
 def _places(demand: np.ndarray) -> list[tuple]:
     """Ranks ``low`` to ``high`` of a class take ``copies`` places per sequence from sequence ``first`` on."""
-    full, tails = int(demand[CLASSES]), demand.copy()
-    tails[CLASSES] = 0
-    patterns = [({CLASSES: 1}, full)] if full else []
+    widest, tails = len(demand) - 1, demand.copy()
+    full, tails[widest] = int(demand[widest]), 0
+    patterns = [({widest: 1}, full)] if full else []
     taken, first, out = np.zeros_like(demand), 0, []
-    for pattern, times in patterns + fill_patterns(tails, CLASSES):
+    for pattern, times in patterns + fill_patterns(tails, widest):
         slot = 0
         for kind, copies in sorted(pattern.items(), reverse=True):
             low = int(taken[kind])

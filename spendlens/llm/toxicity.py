@@ -24,7 +24,6 @@ from spendlens.llm.ngram_classifier import bounded_sample
 from spendlens.llm.storage import saved
 
 TRAINING_ROWS = 20_000
-LEXICON_TERMS = 2_000
 TELLING = 20
 STEMS = (4, 5, 6, 7, 8)
 CONTEXT_WORDS = 8
@@ -112,7 +111,10 @@ def _terms(text: str | None) -> set[str]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", id: str = "doc_id", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most about ``rows`` labelled documents; NULL labels are left out.
 
-    Without toxic examples the lexicon is empty and every score is low.
+    A term enters the lexicon if toxic texts use it far more than clean ones
+    and chance does not explain it.  Repeated rows and near copies count once.
+    Without toxic examples, as with empty tables, the lexicon is empty and every score is low.
+    Texts are read whole, however long.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
     known = bounded_sample(known, "_id", rows)
@@ -120,12 +122,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     varied = saved(_without_near_copies(sample), "toxicity-sample")
     totals = {row["label"]: row["count"] for row in varied.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    least = max(4, toxic // 100)
-    used = _documents_with(varied.where("label = 1"), None).where(F.col("n") >= least).collect()
-    used = {row["term"]: row["n"] for row in used}
+    if not toxic:
+        return ToxicityModel([])
+    found = saved(_documents_with(varied.where("label = 1"), None), "toxicity-terms")
+    # Of all terms less than one may pass by chance, so one in too few texts cannot.
+    chance, doubt = toxic / (toxic + clean + 1), math.log(found.count() + 1)
+    used = {row["term"]: row["n"] for row in found.where(F.col("n") * -math.log(chance) >= doubt).collect()}
     elsewhere = {row["term"]: row["n"] for row in _documents_with(varied.where("label = 0"), frozenset(used)).collect()}
-    telling = [t for t, n in used.items() if n * (clean + 1) > TELLING * toxic * (elsewhere.get(t, 0) + 0.5)]
-    terms = widest_terms({t: used[t] for t in sorted(telling, key=lambda t: (-used[t], t))})[:LEXICON_TERMS]
+    telling = [
+        t for t, n in used.items()
+        if n * (clean + 1) > TELLING * toxic * (elsewhere.get(t, 0) + 0.5) and _surprise(n, elsewhere.get(t, 0), chance) >= doubt
+    ]
+    terms = widest_terms({t: used[t] for t in sorted(telling, key=lambda t: (-used[t], t))})
     model = ToxicityModel(terms)
 
     def find(batches):
@@ -154,6 +162,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
     return ToxicityModel([t for t in terms if (t,) not in dropped], frozenset(w for w in dropped if isinstance(w, str)), weights, frozenset(crowded))
 
 
+def _surprise(toxic: int, clean: int, chance: float) -> float:
+    """Least negative log of the odds that a term shared out by ``chance`` falls on so many toxic texts (Chernoff's bound)."""
+    share = toxic / (toxic + clean)
+    if share <= chance:
+        return 0.0
+    rest = (1 - share) * math.log((1 - share) / (1 - chance)) if share < 1 else 0.0
+    return (toxic + clean) * (share * math.log(share / chance) + rest)
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """One of the texts of a label that share much, since copies of one text would make its every word look toxic.
 
@@ -168,8 +185,10 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     least = {f"least{i}": F.array_min(F.transform("passages", lambda passage, i=i: F.xxhash64(passage, F.lit(i)))) for i in range(4)}
     sample = sample.withColumns(least).drop("words", "passages")
     for name in least:
-        sample = sample.dropDuplicates(["label", name])
-    return sample.drop(*least)
+        # The least text stays, so that every run learns from the same ones.
+        row = F.min(F.struct("text", *(c for c in least if c != name))).alias("row")
+        sample = sample.groupBy("label", name).agg(row).select("label", name, "row.*")
+    return sample.select("text", "label")
 
 
 def _documents_with(sample: DataFrame, wanted: frozenset | None) -> DataFrame:

@@ -95,8 +95,8 @@ def test_contained_items(spark, docs):
     table = spark.createDataFrame([(*t, "") for t in texts], DOCS)
     bench = spark.createDataFrame([(1, item), (2, spread), (3, None), (4, ""), (5, "Yes, it is")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in contained_items(table, bench).collect()}
-    assert found == {(1, 1): 1.0, (4, 2): 1.0, (5, 5): 1.0, (None, 1): 1.0}
-    assert sorted(r.doc_id for r in drop_contaminated(table, bench).collect()) == [2, 3, 6]
+    assert found == {(1, 1): 1.0, (4, 2): 1.0, (5, 5): 1.0, (6, 5): 1.0, (None, 1): 1.0}
+    assert sorted(r.doc_id for r in drop_contaminated(table, bench).collect()) == [2, 3]
     assert contained_items(table, bench.limit(0)).count() == 0
 
 
