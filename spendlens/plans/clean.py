@@ -41,6 +41,12 @@ def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_ledger(typed_lines(read_table(spark, tables_dir, "expense_lines")), read_table(spark, tables_dir, "deliveries"))
 
 
+def _filings_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filings behind the clean ledger; a filing without lines has no year there."""
+    filed = cleaning.current_filings(read_table(spark, tables_dir, "deliveries"))
+    return filed.join(read_table(spark, tables_dir, "expense_lines").select("delivery_id").distinct(), "delivery_id", "left_semi")
+
+
 def function_balance_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared function totals that differ from the sum of their parts."""
     return cleaning.function_balance_check(clean_rows(spark, tables_dir))
@@ -54,14 +60,14 @@ def like_for_like_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def structural_patterns_job(spark: SparkSession, tables_dir: str, year_from: int | None = None, year_to: int | None = None) -> DataFrame:
     """Lasting patterns per entity, function and indicator (default: all years but the latest, partial one)."""
     if year_from is None or year_to is None:
-        first, last = defaults.year_span(cleaning.current_filings(read_table(spark, tables_dir, "deliveries")))
+        first, last = defaults.year_span(_filings_with_lines(spark, tables_dir))
         year_from, year_to = first if year_from is None else year_from, last - 1 if year_to is None else year_to
     return comparisons.structural_patterns(clean_rows(spark, tables_dir), year_from, year_to)
 
 
 def peer_groups_job(spark: SparkSession, tables_dir: str, year: int | None = None, k: int = 8) -> DataFrame:
     """Entities with similar spending profiles (default: the reference year)."""
-    year = defaults.reference_year(cleaning.current_filings(read_table(spark, tables_dir, "deliveries"))) if year is None else year
+    year = defaults.reference_year(_filings_with_lines(spark, tables_dir)) if year is None else year
     return peer_groups(clean_rows(spark, tables_dir), year, k)
 
 
