@@ -14,18 +14,23 @@ STAGES = (COMMITTED, LIQUIDATED, PAID, UNPROCESSED, PROCESSED)
 _LEADING_CODE = r"^([0-9]{2}(?:\.[0-9]{3})?|[Ff][Uu][0-9]{2})(?: ?-|\z)"
 
 
-def repaired_text(text: Column) -> Column:
-    """``text`` in Unicode form NFC, white space runs as one space, ends trimmed.
+def composed(text: Column) -> Column:
+    """``text`` in Unicode form NFC.
 
-    Spark has no function for Unicode normalisation, so that step runs in
-    Python, once for each distinct text of an Arrow batch.
+    Spark has no function for Unicode normalisation, so it runs in Python,
+    once for each distinct text of an Arrow batch.
     """
 
     @F.arrow_udf("string")
-    def composed(texts: pa.Array) -> pa.Array:
+    def compose(texts: pa.Array) -> pa.Array:
         coded = texts.dictionary_encode()
         return pa.array([normalize("NFC", t) for t in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
+    return compose(text)
+
+
+def repaired_text(text: Column) -> Column:
+    """``text`` in Unicode form NFC, white space runs as one space, ends trimmed."""
     return F.btrim(F.regexp_replace(composed(text), r"[ \t\r\n]+", " "))
 
 

@@ -46,6 +46,60 @@ def like_for_like_change(clean: DataFrame) -> DataFrame:
     )
 
 
+def partial_year_estimate(clean: DataFrame, year: int) -> DataFrame:
+    """Full spending per function of a year that some entities have not reported yet.
+
+    The money they paid the year before is carried on at the growth of the
+    entities that reported both years, and added to what is reported.
+    """
+    rows = function_rows(clean).where(F.col("fiscal_year").isin(year, year - 1))
+    in_year = lambda y: F.col("fiscal_year") == y
+    reports = rows.groupBy("entity_code").agg(F.bool_or(in_year(year)).alias("now"), F.bool_or(in_year(year - 1)).alias("before"))
+    missing = reports.agg(F.count_if(F.col("before") & ~F.col("now")).alias("missing_entities"))
+    paid = lambda y: F.coalesce(F.sum(F.when(in_year(y) & (F.col("stage") == PAID), F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
+    cells = rows.groupBy("entity_code", "account_code").agg(paid(year).alias("paid"), paid(year - 1).alias("paid_before")).join(reports, "entity_code")
+    money = lambda condition, column: F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("decimal(28,2)")
+    both = F.col("now") & F.col("before")
+    sums = cells.groupBy(F.col("account_code").alias("function_code")).agg(
+        F.sum("paid").cast("decimal(28,2)").alias("reported"),
+        money(both, "paid").alias("same"), money(both, "paid_before").alias("same_before"),
+        money(~F.col("now"), "paid_before").alias("missing_before"),
+    )
+    growth = F.when(F.col("same_before") != 0, F.col("same").cast("double") / F.col("same_before").cast("double"))
+    estimated = F.when(F.col("missing_before") == 0, F.lit(0.0)).otherwise(F.col("missing_before").cast("double") * F.col("growth"))
+    return sums.withColumn("growth", growth).withColumn("estimated", estimated).select(
+        "function_code", "reported", "growth", "missing_before", "estimated",
+        (F.col("reported").cast("double") + F.col("estimated")).alias("total"),
+        missing.scalar().alias("missing_entities"),
+    )
+
+
+def suspect_amounts(clean: DataFrame, factor: int = 100) -> DataFrame:
+    """Totals at least ``factor`` times above or below what the entity declares for the account in other years.
+
+    ``usual`` is the median of the other years' totals, of which there must be
+    two; only totals above zero count.
+    """
+    key = ["entity_code", "account_code", "stage"]
+    totals = (
+        clean.where("account_code is not null and stage is not null")
+        .groupBy(*key, "fiscal_year")
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("total"), F.max("delivery_id").alias("delivery_id"))
+        .where("total > 0")
+    )
+    # One row per fiscal year in each list.
+    series = totals.groupBy(*key).agg(F.collect_list(F.struct("fiscal_year", "total", "delivery_id")).alias("years")).where(F.size("years") > 2)
+    one = series.select(*key, "years", F.explode("years").alias("one")).select(*key, "years", "one.*")
+    others = F.array_sort(F.transform(F.filter("years", lambda y: y["fiscal_year"] != F.col("fiscal_year")), lambda y: y["total"]))
+    middle = lambda i: F.element_at("others", i.cast("int"))
+    one = one.withColumn("others", others).withColumn("twice", middle(F.floor((F.size("others") + 1) / 2)) + middle(F.floor(F.size("others") / 2) + 1))
+    far = (2 * F.col("total") >= factor * F.col("twice")) | (2 * factor * F.col("total") <= F.col("twice"))
+    usual = F.col("twice").cast("double") / 2
+    return one.where(far).select(
+        "entity_code", "fiscal_year", "account_code", "stage", "delivery_id", "total", usual.alias("usual"), (F.col("total").cast("double") / usual).alias("ratio")
+    )
+
+
 def structural_patterns(clean: DataFrame, year_from: int, year_to: int) -> DataFrame:
     """Whether an entity's rate, spending per inhabitant and budget weight always lie above or below the mean.
 

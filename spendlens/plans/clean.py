@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import cleaning, comparisons
+from spendlens.operators import audit, cleaning, comparisons
 from spendlens.operators.deliveries import current_declarations
 from spendlens.operators.ledger import typed_lines
 from spendlens.operators.peer_groups import peer_groups
 from spendlens.plans import defaults
 from spendlens.plans.indicators import ledger_of
 from spendlens.session import work_path
+from spendlens.sources.archives import staged_scan
 from spendlens.sources.ledger_store import read_ledger, write_ledger
 from spendlens.sources.tables import read_table
 
@@ -65,6 +66,26 @@ def structural_patterns_job(spark: SparkSession, tables_dir: str, year_from: int
     return comparisons.structural_patterns(clean_rows(spark, tables_dir), year_from, year_to)
 
 
+def partial_year_estimate_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Estimated full spending per function of a partial year (default: the latest)."""
+    year = defaults.year_span(_filings_with_lines(spark, tables_dir))[1] if year is None else year
+    return comparisons.partial_year_estimate(clean_rows(spark, tables_dir), year)
+
+
+def suspect_amounts_job(spark: SparkSession, tables_dir: str, factor: int = 100) -> DataFrame:
+    """Amounts that look mistyped beside the entity's other years."""
+    return comparisons.suspect_amounts(clean_rows(spark, tables_dir), factor)
+
+
+def audit_loaded_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded declaration lines that differ from the original files; files that cannot be compared are logged."""
+    archives = read_table(spark, tables_dir, "filed_archives")
+    records = staged_scan(archives)
+    for row in audit.files_not_compared(records).groupBy("status").count().orderBy("status").collect():
+        log.warning("not compared: %s files, %s", row["count"], row["status"])
+    return audit.audit_loaded_lines(archives, records, read_table(spark, tables_dir, "expense_lines"))
+
+
 def peer_groups_job(spark: SparkSession, tables_dir: str, year: int | None = None, k: int = 8) -> DataFrame:
     """Entities with similar spending profiles (default: the reference year)."""
     year = defaults.reference_year(_filings_with_lines(spark, tables_dir)) if year is None else year
