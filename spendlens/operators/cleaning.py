@@ -1,9 +1,10 @@
 """One analysis-ready ledger from all filings, and the audit of its declared totals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.labels import known_stage, leading_code, repaired_text
+from spendlens.operators.common import EXECUTION_STAGES, stage_totals
 from spendlens.operators.deliveries import current_deliveries, distinct_deliveries
 from spendlens.schema import AGGREGATE, FUNCTION, SUBFUNCTION, UNKNOWN
 
@@ -85,3 +86,36 @@ def function_balance_check(clean: DataFrame) -> DataFrame:
         .agg(money(own).alias("declared"), money(~own).alias("parts"))
     )
     return sides.where("declared != parts").withColumn("difference", (F.col("declared") - F.col("parts")).cast("decimal(28,2)"))
+
+
+def figure_history(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every state of committed and paid money per entity, year and function, with the time it was valid.
+
+    An accepted delivery is in force until the next one of its entity-year;
+    of equally late ones the greatest ``delivery_id`` counts.  Deliveries that
+    repeat the figures before them start no new state, and while the delivery
+    in force lacks a function, the function has no row.  ``valid_to`` is NULL
+    for what is still valid.
+    """
+    year = Window.partitionBy("entity_code", "fiscal_year")
+    accepted = distinct_deliveries(deliveries).where("status = 'accepted'")
+    last = accepted.groupBy("entity_code", "fiscal_year", F.col("delivered_at").alias("valid_from")).agg(F.max("delivery_id").alias("delivery_id"))
+    in_order = year.orderBy("valid_from")
+    force = last.withColumns({"valid_to": F.lead("valid_from").over(in_order), "nth": F.row_number().over(in_order)})
+
+    lines = ledger.select("delivery_id", "line_no", "stage", "account", "amount").join(force.select("delivery_id"), "delivery_id", "left_semi").distinct()
+    repaired = lines.select(
+        "delivery_id", "amount", known_stage(repaired_text(F.col("stage"))).alias("stage"), leading_code(repaired_text(F.col("account"))).alias("function_code")
+    )
+    figures = stage_totals(repaired.where(F.length("function_code") == 2), ["delivery_id", "function_code"], EXECUTION_STAGES)
+
+    # Numbered per entity-year, so that a state ends where the next delivery lacks the function.
+    function = Window.partitionBy("entity_code", "fiscal_year", "function_code").orderBy("nth")
+    same = (F.lag("nth").over(function) == F.col("nth") - 1) & F.lag(F.struct("committed", "paid")).over(function).eqNullSafe(F.struct("committed", "paid"))
+    states = figures.join(force, "delivery_id").withColumn("fresh", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    states = states.withColumn("state", F.sum("fresh").over(function))
+    first, latest = (lambda c: F.min_by(c, "nth")), (lambda c: F.max_by(c, "nth"))
+    return states.groupBy("entity_code", "fiscal_year", "function_code", "state").agg(
+        F.min("valid_from").alias("valid_from"), latest("valid_to").alias("valid_to"), first("delivery_id").alias("delivery_id"),
+        first("committed").cast("decimal(28,2)").alias("committed"), first("paid").cast("decimal(28,2)").alias("paid"),
+    ).drop("state")

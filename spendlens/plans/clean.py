@@ -86,6 +86,11 @@ def audit_loaded_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_loaded_lines(archives, records, read_table(spark, tables_dir, "expense_lines"))
 
 
+def figure_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the figures as rectifications arrived."""
+    return cleaning.figure_history(ledger_of(spark, tables_dir), read_table(spark, tables_dir, "deliveries"))
+
+
 def peer_groups_job(spark: SparkSession, tables_dir: str, year: int | None = None, k: int = 8) -> DataFrame:
     """Entities with similar spending profiles (default: the reference year)."""
     year = defaults.reference_year(_filings_with_lines(spark, tables_dir)) if year is None else year
