@@ -14,6 +14,7 @@ import base64
 import gzip
 import hashlib
 import uuid
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.fs
@@ -36,30 +37,50 @@ def _number(value) -> bytes:
     return b"" if value is None else str(value).encode()
 
 
-def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to=None) -> bytes:
-    """One gzip member holding a response record, or a revisit without the payload."""
+def _record_id(page_id) -> bytes:
+    """The same for every record of a page, so that revisits can name the original."""
+    return b"<urn:uuid:" + str(uuid.uuid5(uuid.NAMESPACE_URL, f"urn:page:{page_id}")).encode() + b">"
+
+
+def _target(page_id, url: str | None) -> bytes:
+    return (" ".join((url or "").split()) or f"urn:page:{page_id}").encode()
+
+
+def warc_record(page_id, url: str | None, payload: bytes, digest: str, date: str, refers_to=None) -> bytes:
+    """One gzip member holding an HTTP response record, or a revisit with the HTTP head alone."""
     revisit = refers_to is not None
+    http = [b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Content-Length: " + _number(len(payload)), b"", b""]
+    block = BREAK.join(http) + (b"" if revisit else payload)
     headers = [
         b"WARC/1.1",
         b"WARC-Type: " + (b"revisit" if revisit else b"response"),
-        b"WARC-Record-ID: <urn:uuid:" + str(uuid.uuid4()).encode() + b">",
-        b"WARC-Target-URI: " + " ".join((url or "").split()).encode(),
+        b"WARC-Record-ID: " + _record_id(page_id),
+        b"WARC-Date: " + date.encode(),
+        b"WARC-Target-URI: " + _target(page_id, url),
         b"WARC-Payload-Digest: sha1:" + digest.encode(),
-        b"Content-Type: text/html; charset=utf-8",
-        b"Content-Length: " + _number(0 if revisit else len(payload)),
+        b"Content-Type: application/http; msgtype=response",
+        b"Content-Length: " + _number(len(block)),
         b"Page-Id: " + _number(page_id),
-        b"Page-Length: " + _number(len(payload)),
     ]
     if revisit:
-        headers += [b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", b"Refers-To-Page: " + _number(refers_to)]
-    return gzip.compress(BREAK.join([*headers, b"", b"" if revisit else payload, b"", b""]), 1, mtime=0)
+        headers += [
+            b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+            b"WARC-Refers-To: " + _record_id(refers_to),
+            b"Refers-To-Page: " + _number(refers_to),
+        ]
+    return gzip.compress(BREAK.join([*headers, b"", block, b"", b""]), 1, mtime=0)
 
 
-def read_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and payload of one record."""
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.decode().split(": ", 1) for line in head.split(BREAK)[1:])
+
+
+def read_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """WARC headers, HTTP headers and payload of one record."""
     head, _, rest = gzip.decompress(data).partition(BREAK * 2)
-    headers = dict(line.decode().split(": ", 1) for line in head.split(BREAK)[1:])
-    return headers, rest[: int(headers["Content-Length"])]
+    headers = _fields(head)
+    http, _, payload = rest[: int(headers["Content-Length"])].partition(BREAK * 2)
+    return headers, _fields(http), payload
 
 
 def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -67,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
     Of pages with equal payloads the one with the largest id is a response and
     the others revisit it; repeated rows of that page are responses too.  A
-    NULL page is empty.  Archives left by a failed task are in no index row.
+    NULL page is empty, and one without a URL gets ``urn:page:<id>`` as its own.  Archives left by a failed task are in no index row.
     """
     kind = pages.schema[id].dataType.simpleString()
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
@@ -75,6 +96,8 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     rows = rows.join(saved(same, "page-copies"), F.sha1("html") == F.col("sha1"), "left")
     rows = rows.select("id", "url", F.when(F.col("id") != F.col("latest"), F.col("latest")).alias("latest"), F.col("html").cast("binary"))
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches):
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -89,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
                         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                         out = store.open_output_stream(f"{root}/{name}", compression=None)
                     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    data = warc_record(page_id, address, payload, digest, latest)
+                    data = warc_record(page_id, address, payload, digest, date, latest)
                     out.write(data)
                     index.append((page_id, address, digest, latest, name, offset, len(data)))
                     offset += len(data)
@@ -110,7 +133,7 @@ def read_archives(index: DataFrame, folder: str, keep_payload: bool = True) -> D
     """Read the records of ``index`` (all of a stored index, or a selection).
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also
-    for revisits, whose own ``payload`` is NULL.  A response whose payload does
+    for revisits, whose own ``payload`` is NULL; the URL of a page that had none is NULL.  A response whose payload does
     not match its digest raises an error.
     """
     kind = index.schema["page_id"].dataType.simpleString()
@@ -147,9 +170,10 @@ def byte_ranges(spots: list[tuple[str, int, int]]) -> list[list[int]]:
 
 
 def _parsed(page_id, data: bytes, keep_payload: bool) -> tuple:
-    headers, payload = read_record(data)
+    headers, http, payload = read_record(data)
     digest, revisit = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"] == "revisit"
     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"payload of page {page_id} does not match its digest")
     refers_to = type(page_id)(headers["Refers-To-Page"]) if revisit else None
-    return page_id, headers["WARC-Target-URI"], headers["WARC-Type"], refers_to, int(headers["Page-Length"]), digest, payload if keep_payload and not revisit else None
+    url = headers["WARC-Target-URI"] if headers["WARC-Target-URI"] != f"urn:page:{page_id}" else None
+    return page_id, url, headers["WARC-Type"], refers_to, int(http["Content-Length"]), digest, payload if keep_payload and not revisit else None

@@ -8,7 +8,9 @@ import pytest
 from spendlens.llm.decontamination import contained_items
 from spendlens.llm.exact_dedup import exact_groups
 from spendlens.llm.packing import pack
+from spendlens.llm.storage import temporary_folder
 from spendlens.llm.toxicity import fit_toxicity, toxicity
+from spendlens.llm.warc import read_archives, read_record, warc_record, write_archives
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -70,3 +72,19 @@ def test_every_telling_term_counts_and_no_label_means_no_alarm(spark):
     for none in (labels.where("toxic = 0"), labels.limit(0)):
         unknowing = fit_toxicity(table, none)
         assert table.limit(5).select(toxicity(table.text, unknowing).score.alias("score")).where("score >= 0.5").count() == 0
+
+
+def test_archive_records_have_all_mandatory_headers(spark):
+    payload = "<p>é\r\n\r\n</p>".encode()
+    original = read_record(warc_record(7, "http://a.example/x", payload, "D", "2024-01-02T03:04:05Z"))
+    revisit = read_record(warc_record(3, None, payload, "D", "2024-01-02T03:04:05Z", 7))
+    for headers, http, _ in (original, revisit):
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length"} <= set(headers)
+        assert http["Content-Length"] == str(len(payload))
+    assert original[2] == payload and revisit[2] == b""
+    assert revisit[0]["WARC-Refers-To"] == original[0]["WARC-Record-ID"] != revisit[0]["WARC-Record-ID"]
+    pages = spark.createDataFrame([(1, None, "x" * 5_000_000), (2, "http://a.example", None)], "page_id long, url string, html string")
+    folder = temporary_folder(spark, "warc-test")
+    found = {r.page_id: (r.url, r.payload_bytes) for r in read_archives(write_archives(pages, folder), folder).collect()}
+    assert found == {1: (None, 5_000_000), 2: ("http://a.example", 0)}
+    assert read_archives(write_archives(pages.limit(0), folder), folder).count() == 0
