@@ -13,7 +13,14 @@ Commands:
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, tab-separated below the column names, fetching a partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,9 +46,8 @@ def main(argv: list[str] | None = None) -> int:
 
         archives = archives_from_folder(spark, args.raw_dir)
         result = ingest_archives(archives, args.ledger_dir, args.expected, args.members)
-        result.skipped.show(truncate=False)
-        result.completeness.orderBy("fiscal_year").show()
-        result.top_rates.show(truncate=False)
+        for report in (result.skipped, result.completeness.orderBy("fiscal_year"), result.top_rates):
+            _print_all(report)
     elif args.command == "ledger":
         from spendlens.sources.ledger_store import store_ledger
 
@@ -50,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         from spendlens.operators.execution import execution_rate
         from spendlens.sources.ledger_store import read_ledger
 
-        execution_rate(read_ledger(spark, args.ledger_dir), args.year).show(50, truncate=False)
+        _print_all(execution_rate(read_ledger(spark, args.ledger_dir), args.year))
     return 0
 
 
