@@ -1,14 +1,17 @@
 """Language-model scores from an n-gram trie kept in compact, memory-mapped levels.
 
 The first level holds the words with their counts, the second the words that
-follow each of them with their discounted probabilities, quantised to 16 bits.
-Both are Elias-Fano sequences (:mod:`spendlens.llm.elias_fano`).  A successor is
-stored relative to the place of its context in the first level, so the upper
-bits lead from a context to its successors and only the successor's own bits are
-searched.
-
-Tasks count n-grams of the corpus and deal them out by context; each share
-becomes one file on shared storage.  Scoring tasks map the files instead of
+follow each of them, the third the words that follow each such pair, both with
+discounted probabilities quantised to 16 bits.  All are Elias-Fano sequences
+(:mod:`spendlens.llm.elias_fano`).  A successor is stored relative to the place
+of its context in the level above, so the upper bits lead from a context to its
+successors and only the successor's own bits are searched.
+
+Triples seen once tell little about other texts and would fill most of the trie:
+their probability goes to the shorter context instead, so all still sum to one.
+
+Tasks count n-grams of the corpus and deal them out by their first word; each
+share becomes one file on shared storage.  Scoring tasks map the files instead of
 loading them, so memory does not grow with the model.
 """
 
@@ -32,10 +35,13 @@ DISCOUNT = 0.75
 CODES = 65535
 LOWEST = -12.0
 BATCH_WORDS = 1_000_000
+# How often three words must stand in a row to be kept.
+LEAST_TRIPLES = 2
 # Stands after every text and, as a context, before it; no word holds a space.
 END = np.uint64(xxh64_intdigest(b" "))
 # What is counted in each block of texts, and how it is stored on the way to its share of the trie.
-COUNTED = {"words": "<u8", "counts": "<u4", "kinds": "<u4", "followers": "<u8", "together": "<u4"}
+# First what each word has, then each pair, then each triple.
+COUNTED = {"words": "<u8", "counts": "<u4", "kinds": "<u4", "followers": "<u4", "together": "<u4", "branches": "<u4", "thirds": "<u4", "times": "<u4"}
 
 
 def token_hashes(texts: list[bytes | None]):
@@ -53,10 +59,12 @@ def token_hashes(texts: list[bytes | None]):
         yield np.concatenate(hashes), np.array(sizes)
 
 
-def _pairs(places: np.ndarray, tokens: np.ndarray, words: int) -> np.ndarray:
-    """Keys of pairs: the context's place among ``words``, then as much of the token's hash as 64 bits leave room for."""
-    width = np.uint64(words.bit_length())
-    return (places.astype(np.uint64) << (np.uint64(64) - width)) | (tokens >> width)
+def _successors(places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Keys of successors: the context's place in its level, then 32 bits of the token's hash.
+
+    These bits only tell the successors of one context apart.
+    """
+    return (places.astype(np.uint64) << np.uint64(32)) | (tokens & np.uint64(0xFFFFFFFF))
 
 
 def _encode(p: np.ndarray) -> np.ndarray:
@@ -67,38 +75,55 @@ def _decode(codes: np.ndarray) -> np.ndarray:
     return 10 ** (codes.astype(np.float64) * (LOWEST / CODES))
 
 
-def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the counts of equal keys; there is at least one."""
+def _total(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys in order, the sum of each one's counts, and the place of every given key among them."""
+    if not len(keys):
+        return keys, counts.astype(np.int64), np.zeros(0, np.int64)
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
-    return keys[first], np.add.reduceat(counts.astype(np.int64), first)
+    ordered = keys[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(first) - 1
+    return ordered[first], np.add.reduceat(counts[order].astype(np.int64), np.nonzero(first)[0]), places
 
 
-def count_pairs(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Words of a block, their counts and numbers of different followers, then these followers, word by word, and their counts."""
+def count_ngrams(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The arrays of :data:`COUNTED` for a block of texts, each level in the order of the one above."""
     words, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     # The last token, an end, stands before the first one.
-    pairs, together = np.unique(np.roll(place, 1) * len(words) + place, return_counts=True)
+    pairs, pair, together = np.unique(np.roll(place, 1) * len(words) + place, return_inverse=True, return_counts=True)
     context, follower = np.divmod(pairs, len(words))
-    return words, counts, np.bincount(context, minlength=len(words)), words[follower], together
-
-
-def trie_levels(words: np.ndarray, counts: np.ndarray, kinds: np.ndarray, followers: np.ndarray, together: np.ndarray, shard_bits: int) -> dict[str, np.ndarray]:
-    """The arrays of one share of the trie from what :func:`count_pairs` found in all blocks."""
-    found = words
-    words, counts = _total(found, counts)
-    pairs, together = _total(_pairs(np.repeat(np.searchsorted(words, found), kinds), followers, len(words)), together)
-    context = (pairs >> np.uint64(64 - len(words).bit_length())).astype(np.int64)
+    # A triple never reaches over the end of a text.
+    inner = np.nonzero(tokens != END)[0]
+    triples, times = np.unique(pair[inner] * len(words) + place[inner + 1], return_counts=True)
+    branch, third = np.divmod(triples, len(words))
+    kinds, branches = np.bincount(context, minlength=len(words)), np.bincount(branch, minlength=len(pairs))
+    return words, counts, kinds, words[follower], together, branches, words[third], times
+
+
+def trie_levels(found: dict[str, np.ndarray], shard_bits: int) -> dict[str, np.ndarray]:
+    """The arrays of one share of the trie from what :func:`count_ngrams` found in all blocks."""
+    words, counts, place = _total(found["words"], found["counts"])
+    pairs, together, pair = _total(_successors(np.repeat(place, found["kinds"]), found["followers"]), found["together"])
+    triples, times, _ = _total(_successors(np.repeat(pair, found["branches"]), found["thirds"]), found["times"])
+    triples, times = triples[times >= LEAST_TRIPLES], times[times >= LEAST_TRIPLES]
+    context, branch = (pairs >> np.uint64(32)).astype(np.int64), (triples >> np.uint64(32)).astype(np.int64)
     within = np.uint64((1 << (64 - shard_bits)) - 1)
-    arrays = {f"words.{k}": v for k, v in build(words & within, 1 << (64 - shard_bits)).items()}
-    arrays |= {f"pairs.{k}": v for k, v in build(pairs, len(words) << (64 - len(words).bit_length())).items()}
+    levels = {"words": (words & within, 1 << (64 - shard_bits)), "pairs": (pairs, len(words) << 32), "triples": (triples, len(pairs) << 32)}
+    arrays = {f"{name}.{k}": v for name, (keys, span) in levels.items() for k, v in build(keys, span).items()}
     arrays["counts"] = counts.astype(np.uint64)
     arrays["rest"] = _encode(DISCOUNT * np.bincount(context, minlength=len(words)) / counts)
     arrays["share"] = _encode((together - DISCOUNT) / counts[context])
+    taken = np.bincount(branch, times - DISCOUNT, minlength=len(pairs))
+    arrays["pair_rest"] = _encode(1 - taken / together)
+    arrays["pair_share"] = _encode((times - DISCOUNT) / together[branch])
     return arrays
 
 
+# Files of the model that this process used last, by share; later tasks of the process find them here.
+_mapped: dict[str, dict[int, dict | None]] = {}
+
+
 @dataclass
 class LanguageModel:
     """Where the trie lies, and the corpus totals: ``tokens`` in all and ``kinds`` of them."""
@@ -109,18 +134,16 @@ class LanguageModel:
     tokens: int
     kinds: int
 
-    def __post_init__(self):
-        self._shards = {}
-
-    def __reduce__(self):
-        return LanguageModel, (self.folder, self.shard_bits, self.layouts, self.tokens, self.kinds)
-
     def _shard(self, shard: int) -> dict | None:
-        if shard not in self._shards:
-            self._shards[shard] = self._mapped(json.loads(self.layouts[shard])) if shard in self.layouts else None
-        return self._shards[shard]
-
-    def _mapped(self, layout: dict) -> dict:
+        if self.folder not in _mapped:
+            _mapped.clear()
+            _mapped[self.folder] = {}
+        shares = _mapped[self.folder]
+        if shard not in shares:
+            shares[shard] = self._open(json.loads(self.layouts[shard])) if shard in self.layouts else None
+        return shares[shard]
+
+    def _open(self, layout: dict) -> dict:
         store, root = pyarrow.fs.FileSystem.from_uri(self.folder)
         path = f"{root}/{layout['file']}"
         if isinstance(store, pyarrow.fs.LocalFileSystem):
@@ -135,12 +158,13 @@ class LanguageModel:
             data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         arrays = {name: np.frombuffer(data, kind, n, at) for name, kind, n, at in layout["arrays"]}
         level = lambda name: {k.split(".")[1]: v for k, v in arrays.items() if k.startswith(f"{name}.")}
-        return {"words": level("words"), "pairs": level("pairs"), **{k: arrays[k] for k in ("counts", "rest", "share")}}
+        return {**{k: level(k) for k in ("words", "pairs", "triples")}, **{k: v for k, v in arrays.items() if "." not in k}}
 
-    def _look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count of each token, and of each (context, token) pair its share and the context's rest."""
-        contexts = np.roll(tokens, 1)
-        count, share, rest = np.zeros(len(tokens)), np.zeros(len(tokens)), np.ones(len(tokens))
+    def _look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Count of each token, then its share after one word and the rest of that context, then both after two words."""
+        contexts, following = np.roll(tokens, 1), np.roll(tokens, -1)
+        count, share, pair_share = np.zeros((3, len(tokens)))
+        rest, pair_rest = np.ones((2, len(tokens)))
         shards = (contexts >> np.uint64(64 - self.shard_bits)).astype(np.int64)
         order = np.argsort(shards.astype(np.uint16), kind="stable")
         edges = np.searchsorted(shards[order], np.arange((1 << self.shard_bits) + 1))
@@ -152,27 +176,36 @@ class LanguageModel:
                 own, place = own[place >= 0], place[place >= 0]
                 count[own - 1] = levels["counts"][place]
                 rest[own] = _decode(levels["rest"][place])
-                follow = find(levels["pairs"], _pairs(place, tokens[own], len(levels["counts"])))
-                share[own[follow >= 0]] = _decode(levels["share"][follow[follow >= 0]])
-        return count, share, rest
+                pair = find(levels["pairs"], _successors(place, tokens[own]))
+                own, pair = own[pair >= 0], pair[pair >= 0]
+                share[own] = _decode(levels["share"][pair])
+                # The pair is the context of the next token, unless a text ends between them.
+                inner = tokens[own] != END
+                own, pair = own[inner], pair[inner]
+                pair_rest[own + 1] = _decode(levels["pair_rest"][pair])
+                triple = find(levels["triples"], _successors(pair, following[own]))
+                pair_share[own[triple >= 0] + 1] = _decode(levels["pair_share"][triple[triple >= 0]])
+        return count, share, rest, pair_share, pair_rest
 
     def score(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """Per text: tokens, known tokens, log10 probability by word counts and by the whole model."""
         parts = []
         for tokens, sizes in token_hashes(texts):
             # Every token is the next one's context, and the last, an end, is the first one's.
-            count, share, rest = self._look_up(tokens)
+            count, share, rest, pair_share, pair_rest = self._look_up(tokens)
             plain = (count + 1) / (self.tokens + self.kinds + 1)
             first = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(x, first) for x in (count > 0, np.log10(plain), np.log10(share + rest * plain))]
+            whole = pair_share + pair_rest * (share + rest * plain)
+            sums = [np.add.reduceat(x, first) for x in (count > 0, np.log10(plain), np.log10(whole))]
             parts.append(np.array([sizes, *sums]))
         return list(np.concatenate(parts, axis=1)) if parts else [np.zeros(0)] * 4
 
 
 def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
-    """Count the words and word pairs of all ``docs`` and store the trie.
+    """Count the words, pairs and triples of all ``docs`` and store the trie.
 
-    NULL texts are empty; an empty table gives a model that knows no word.
+    NULL texts are empty; an empty table gives a model that knows no word.  Repeated
+    rows count each time, and a text of any length is counted whole.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -182,11 +215,12 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     def count(batches):
         for batch in batches:
             for tokens, _ in token_hashes(batch.column(0).cast(pa.binary()).to_pylist()):
-                found = count_pairs(tokens)
+                found = count_ngrams(tokens)
                 edges = np.searchsorted(found[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 pair_edges = np.append(0, np.cumsum(found[2]))[edges]
+                triple_edges = np.append(0, np.cumsum(found[5]))[pair_edges]
                 rows = {"shard": pa.array(np.nonzero(np.diff(edges))[0], pa.int32())}
-                for (name, kind), array, cuts in zip(COUNTED.items(), found, [edges] * 3 + [pair_edges] * 2):
+                for (name, kind), array, cuts in zip(COUNTED.items(), found, [edges] * 3 + [pair_edges] * 3 + [triple_edges] * 2):
                     rows[name] = pa.array([array[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:]) if b > a], pa.binary())
                 yield pa.RecordBatch.from_pydict(rows)
 
@@ -198,7 +232,8 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                     held.append(part)
         target, root = pyarrow.fs.FileSystem.from_uri(folder)
         for shard in list(shares):
-            arrays = trie_levels(*(np.frombuffer(b"".join(parts), kind) for parts, kind in zip(shares.pop(shard), COUNTED.values())), bits)
+            found = {name: np.frombuffer(b"".join(parts), kind) for parts, (name, kind) in zip(shares.pop(shard), COUNTED.items())}
+            arrays = trie_levels(found, bits)
             layout, at, name = [], 0, uuid.uuid4().hex
             with target.open_output_stream(f"{root}/{name}", compression=None) as file:
                 for key, array in arrays.items():

@@ -57,14 +57,16 @@ def _scale(buckets: np.ndarray) -> float:
     return 1 / np.sqrt(max(len(buckets), 1))
 
 
-def train(texts: list[bytes | None], labels: list[int], settings: Settings = Settings()) -> np.ndarray:
-    """Weights of the buckets, the intercept last."""
+def sparse_row(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Different buckets of a text and their values, the intercept last."""
+    buckets = features(text)
+    where, counts = np.unique(buckets, return_counts=True)
+    return np.append(where, BUCKETS).astype(np.int32), np.append(counts * _scale(buckets), 1).astype(np.float32)
+
+
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], settings: Settings = Settings()) -> np.ndarray:
+    """Weights of the buckets, the intercept last, from the :func:`sparse_row` of every text."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    rows = []
-    for text in texts:
-        buckets = features(text)
-        where, counts = np.unique(buckets, return_counts=True)
-        rows.append((np.append(where, BUCKETS).astype(np.int32), np.append(counts * _scale(buckets), 1).astype(np.float32)))
     order = np.random.default_rng(0)
     for _ in range(settings.passes):
         for i in order.permutation(len(rows)):
@@ -101,22 +103,33 @@ def bounded_sample(labelled: DataFrame, id: str, rows: int) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", id: str = "doc_id", rows: int = TRAINING_ROWS, settings: Settings = Settings()) -> np.ndarray:
     """Train on the labelled documents; ``labels`` has ``id`` and a 0/1 column ``label``.
 
-    At most about ``rows`` labelled documents are used, in one task; rows
-    without a label are left out.  Without any label every score is one half.
+    At most about ``rows`` labelled documents are used; rows without a label are
+    left out.  Without any label every score is one half.  Texts become sparse
+    features in parallel; the one task that learns holds these alone, at most
+    2 MB for a text of any length.  Repeated rows of a document count each time.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
     known = bounded_sample(known, "_id", rows)
     # One order on every run, so that the weights are the same after a retry.
     sample = docs.select(F.col(text).alias("text"), F.col(id).alias("_id")).join(F.broadcast(known), "_id").select("text", "_label", "_id")
 
-    def learn(batches):
-        texts, marks = [], []
+    def prepare(batches):
         for batch in batches:
-            texts += batch.column(0).cast(pa.binary()).to_pylist()
-            marks += batch.column(1).to_pylist()
-        yield pa.RecordBatch.from_pydict({"weights": [train(texts, marks, settings).tobytes()]})
+            rows = [sparse_row(text) for text in batch.column(0).cast(pa.binary()).to_pylist()]
+            buckets, values = (pa.array([row[i].tobytes() for row in rows], pa.binary()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([buckets, values, *batch.columns[1:]], ["buckets", "values", "_label", "_id"])
 
-    trained = sample.repartition(1).sortWithinPartitions("_id", F.xxhash64("text")).mapInArrow(learn, "weights binary").collect()
+    def learn(batches):
+        rows, marks = [], []
+        for batch in batches:
+            buckets, values, labels = (column.to_pylist() for column in batch.columns[:3])
+            rows += [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32)) for b, v in zip(buckets, values)]
+            marks += labels
+        yield pa.RecordBatch.from_pydict({"weights": [train(rows, marks, settings).tobytes()]})
+
+    kind = sample.schema["_id"].dataType.simpleString()
+    prepared = sample.mapInArrow(prepare, f"buckets binary, values binary, _label int, _id {kind}")
+    trained = prepared.repartition(1).sortWithinPartitions("_id", F.xxhash64("buckets", "values")).mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(trained[0]["weights"], np.float32) if trained else np.zeros(BUCKETS + 1, np.float32)
 
 
