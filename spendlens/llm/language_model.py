@@ -219,9 +219,10 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
                 edges = np.searchsorted(found[0] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 pair_edges = np.append(0, np.cumsum(found[2]))[edges]
                 triple_edges = np.append(0, np.cumsum(found[5]))[pair_edges]
-                rows = {"shard": pa.array(np.nonzero(np.diff(edges))[0], pa.int32())}
+                shares = np.nonzero(np.diff(edges))[0]
+                rows = {"shard": pa.array(shares, pa.int32())}
                 for (name, kind), array, cuts in zip(COUNTED.items(), found, [edges] * 3 + [pair_edges] * 3 + [triple_edges] * 2):
-                    rows[name] = pa.array([array[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:]) if b > a], pa.binary())
+                    rows[name] = pa.array([array[cuts[i] : cuts[i + 1]].astype(kind).tobytes() for i in shares], pa.binary())
                 yield pa.RecordBatch.from_pydict(rows)
 
     def store(batches):
