@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlens.llm.license_notices import NOTICES
+
 # Phrases reported wherever their words stand in a row, and the label of each.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Rules in order of priority: label, keyword, expression over the plain words.
+# Rules of licenses with several versions, in order of priority: label, keyword, expression over the plain words.
 # {v} stands for each of the family's versions; a family without versions has one rule.
 FAMILIES = [
     ("spdx:{v}", "spdx", r"spdx license identifier {v}", "0bsd afl artistic blueoak bsl cddl cecill ecl epl eupl isc lppl miros ms mulanpsl ncsa odbl ofl osl pddl postgresql python qpl ruby sleepycat unlicense upl vim w3c wtfpl x11 zlib zpl mit apache bsd gpl lgpl agpl mpl cc0"),
@@ -61,7 +63,7 @@ FAMILIES = [
     ("bsd-3-clause", "bsd", r"(?:new|modified|revised) bsd licen[cs]e", ""),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", ""),
     ("bsd-text", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted", ""),
-    ("mit", "mit", r"(?:the )?(?:mit|expat) licen[cs]e|licen[cs]ed under (?:the )?mit", ""),
+    ("mit", "mit", r"(?:the )?mit licen[cs]e|licen[cs]ed under (?:the )?mit", ""),
     ("mit-text", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
     ("isc-text", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ""),
     ("mpl-{v}", "mozilla", r"mozilla public licen[cs]e (?:version |v)?{v}", "1 0|1 1|2 0"),
@@ -116,9 +118,9 @@ class Rule:
 
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
-    """Every family's rule for every version, in order of priority."""
+    """Every family's rule for every version, then the single notices, in order of priority."""
     out = []
-    for label, keyword, pattern, versions in FAMILIES:
+    for label, keyword, pattern, versions in [*FAMILIES, *((*notice, "") for notice in NOTICES)]:
         for version in re.split(r"\|", versions) if "|" in versions else versions.split() or [""]:
             name = label.replace("{v}", version.replace(" ", "."))
             expression = rf" (?:{pattern.replace('{v}', version)})(?= )".encode()
