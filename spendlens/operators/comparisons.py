@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import percent
 from spendlens.operators.common import EXECUTION_STAGES, function_rows
-from spendlens.schema import PAID
+from spendlens.schema import PAID, UNPROCESSED
 
 CELL = ["fiscal_year", "entity_code", "function_code"]
 NO_DIFFERENCE = 1e-9
 
 
 def _cells(clean: DataFrame) -> DataFrame:
-    """Committed and paid money and population per year, entity and function."""
-    money = [F.sum(F.when(F.col("stage") == stage, F.col("amount"))).alias(name) for name, stage in EXECUTION_STAGES.items()]
+    """Committed, paid and unprocessed money and population per year, entity and function."""
+    stages = EXECUTION_STAGES | {"unprocessed": UNPROCESSED}
+    money = [F.sum(F.when(F.col("stage") == stage, F.col("amount"))).alias(name) for name, stage in stages.items()]
     rows = function_rows(clean).withColumn("function_code", F.col("account_code"))
     return rows.groupBy(*CELL).agg(*money, F.max("population").alias("population"))
 
@@ -100,21 +101,31 @@ def suspect_amounts(clean: DataFrame, factor: int = 100) -> DataFrame:
     )
 
 
-def structural_patterns(clean: DataFrame, year_from: int, year_to: int) -> DataFrame:
-    """Whether an entity's rate, spending per inhabitant and budget weight always lie above or below the mean.
+def indicator_values(clean: DataFrame, indicators: list[str]) -> DataFrame:
+    """One row per year, entity, function and indicator that has a value.
 
-    One row per entity, function and indicator with a value in the years
-    given; ``pattern`` is ``above``, ``below`` or ``mixed``.
+    ``rate`` and ``unprocessed`` are percentages of the committed money,
+    ``per_capita`` is paid money per inhabitant and ``share`` the function's
+    percentage of all the entity paid that year.
     """
-    cells = _cells(clean.where(F.col("fiscal_year").between(year_from, year_to)))
     budget = F.sum("paid").over(Window.partitionBy("fiscal_year", "entity_code"))
-    indicators = {
+    formulas = {
         "rate": percent(F.col("paid"), F.col("committed"), 1),
         "per_capita": F.when(F.col("population") != 0, F.col("paid").cast("double") / F.col("population")),
         "share": percent(F.col("paid"), budget, 2),
+        "unprocessed": percent(F.col("unprocessed"), F.col("committed"), 1),
     }
-    wide = cells.select(*CELL, *[value.alias(name) for name, value in indicators.items()])
-    values = wide.unpivot(CELL, list(indicators), "indicator", "value").where("value is not null")
+    wide = _cells(clean).select(*CELL, *[formulas[name].alias(name) for name in indicators])
+    return wide.unpivot(CELL, indicators, "indicator", "value").where("value is not null")
+
+
+def structural_patterns(clean: DataFrame, year_from: int, year_to: int) -> DataFrame:
+    """Whether an entity's rate, spending per inhabitant and budget weight always lie above or below the mean.
+
+    One row per entity, function and indicator with a value in the years
+    given; ``pattern`` is ``above``, ``below`` or ``mixed``.
+    """
+    values = indicator_values(clean.where(F.col("fiscal_year").between(year_from, year_to)), ["rate", "per_capita", "share"])
     group = ["fiscal_year", "function_code", "indicator"]
     means = values.groupBy(*group).agg(F.avg("value").alias("mean"))
     diff = F.col("value") - F.col("mean")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import audit, cleaning, comparisons
+from spendlens.operators import audit, cleaning, comparisons, standing
 from spendlens.operators.deliveries import current_declarations
 from spendlens.operators.ledger import typed_lines
 from spendlens.operators.peer_groups import peer_groups
@@ -97,6 +97,18 @@ def peer_groups_job(spark: SparkSession, tables_dir: str, year: int | None = Non
     return peer_groups(clean_rows(spark, tables_dir), year, k)
 
 
+def comparable_execution_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Entities ranked by budget execution, allowing for what they spend on (default: the reference year)."""
+    year = defaults.reference_year(_filings_with_lines(spark, tables_dir)) if year is None else year
+    return standing.comparable_execution(clean_rows(spark, tables_dir), year)
+
+
+def entity_findings_job(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Per entity and indicator, its most unusual function (default: the reference year)."""
+    year = defaults.reference_year(_filings_with_lines(spark, tables_dir)) if year is None else year
+    return standing.entity_findings(clean_rows(spark, tables_dir), year)
+
+
 def real_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of paid money in constant prices per entity and function."""
     deliveries = read_table(spark, tables_dir, "deliveries")
