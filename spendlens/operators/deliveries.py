@@ -165,7 +165,9 @@ def rectification_changes(ledger: DataFrame, deliveries: DataFrame) -> DataFrame
         )
         .where(F.col("accepted_deliveries") >= 2)
     )
-    lines = function_rows(ledger).select("delivery_id", "line_no", "stage", "amount").distinct()
+    # Most deliveries have no second one; their lines go before copies are looked for.
+    compared = pairs.select(F.explode(F.array("first_delivery", "current_delivery")).alias("delivery_id"))
+    lines = function_rows(ledger).select("delivery_id", "line_no", "stage", "amount").join(compared, "delivery_id", "left_semi").distinct()
     per_delivery = stage_totals(lines, ["delivery_id"], EXECUTION_STAGES)
     first = per_delivery.select(
         F.col("delivery_id").alias("first_delivery"),

@@ -22,6 +22,31 @@ def spending_profiles(clean: DataFrame, year: int) -> DataFrame:
     return totals.where("total > 0").select("entity_code", F.transform("paid", lambda p: percent(p, F.col("total"))).alias("profile"))
 
 
+def _measured(grouped: DataFrame) -> DataFrame:
+    """Add every entity's distance to the mean profile of its group, and the group's size."""
+    means = F.posexplode("profile").alias("i", "part")
+    parts = grouped.select("peer_group", means).groupBy("peer_group", "i").agg(F.avg("part").alias("part"), F.count(F.lit(1)).alias("group_size"))
+    # One part for each of at most 100 function codes.
+    centres = parts.groupBy("peer_group").agg(F.max("group_size").alias("group_size"), F.array_sort(F.collect_list(F.struct("i", "part")))["part"].alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return grouped.join(centres, "peer_group").select("entity_code", "profile", "peer_group", distance.alias("distance"), "group_size")
+
+
+def fill_groups(grouped: DataFrame, k: int) -> DataFrame:
+    """Give each of the ``k`` numbers without members the profile that lies furthest from its group's centre.
+
+    K-means may leave groups empty.  A profile away from its centre has others
+    beside it, so no group loses its last member.
+    """
+    used = {row["peer_group"] for row in grouped.select("peer_group").distinct().collect()}
+    for number in sorted(set(range(k)) - used):
+        furthest = _measured(grouped).orderBy(F.desc("distance"), "profile").first()["profile"]
+        moves = F.col("profile") == F.array(*map(F.lit, furthest))
+        grouped = grouped.withColumn("peer_group", F.when(moves, F.lit(number)).otherwise(F.col("peer_group")))
+    return grouped
+
+
 def peer_groups(clean: DataFrame, year: int, k: int = 8) -> DataFrame:
     """Each entity's group among ``k``, its distance to the group's centre and the group's size.
 
@@ -41,10 +66,5 @@ def peer_groups(clean: DataFrame, year: int, k: int = 8) -> DataFrame:
         models = [KMeans(k=k, seed=seed, maxIter=200, tol=1e-6).fit(points) for seed in range(STARTS)]
         best = min(models, key=lambda m: (-sum(size > 0 for size in m.summary.clusterSizes), m.summary.trainingCost))
         grouped = best.transform(points).select("entity_code", "profile", F.col("prediction").alias("peer_group"))
-    width = len(distinct[0]["profile"])
-    centres = grouped.groupBy("peer_group").agg(
-        F.count(F.lit(1)).alias("group_size"), F.array(*[F.avg(F.get("profile", F.lit(i))) for i in range(width)]).alias("centre")
-    )
-    squares = F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-    return grouped.join(centres, "peer_group").select("entity_code", "peer_group", distance.alias("distance"), "group_size")
+        grouped = fill_groups(grouped, k)
+    return _measured(grouped).drop("profile")

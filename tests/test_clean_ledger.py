@@ -10,7 +10,7 @@ import pytest
 from spendlens.operators.cleaning import clean_ledger, function_balance_check
 from spendlens.operators.comparisons import like_for_like_change, real_growth, structural_patterns
 from spendlens.operators.ledger import typed_lines
-from spendlens.operators.peer_groups import peer_groups
+from spendlens.operators.peer_groups import fill_groups, peer_groups
 from spendlens.plans.clean import store_clean_ledger
 from spendlens.schema import COMMITTED, PAID, UNPROCESSED
 from tests.rows import WHEN, deliveries, expense_lines
@@ -97,3 +97,11 @@ def test_peer_groups_find_the_least_squares(spark):
     assert sorted(r.group_size for r in found.values()) == [2, 2, 2, 2, 3, 3, 3]
     assert {r.distance for r in peer_groups(clean, 2020, 8).collect()} == {0.0}
     assert peer_groups(clean, 1999, 3).collect() == []
+
+
+def test_empty_peer_groups_take_the_furthest_profiles(spark):
+    profiles = [(1, 0.0), (2, 1.0), (3, 40.0), (4, 40.0), (5, 100.0), (6, 101.0)]
+    grouped = spark.createDataFrame([(e, [x, 100 - x], 2) for e, x in profiles], "entity_code long, profile array<double>, peer_group int")
+    found = {r.entity_code: r.peer_group for r in fill_groups(grouped, 4).collect()}
+    assert set(found.values()) == {0, 1, 2, 3} and found[3] == found[4]
+    assert found[6] == 0
