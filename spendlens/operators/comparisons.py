@@ -16,11 +16,11 @@ NO_DIFFERENCE = 1e-9
 
 
 def _cells(clean: DataFrame) -> DataFrame:
-    """Committed, paid and unprocessed money and population per year, entity and function."""
+    """Committed, paid and unprocessed money, population and entity name per year, entity and function."""
     stages = EXECUTION_STAGES | {"unprocessed": UNPROCESSED}
     money = [F.sum(F.when(F.col("stage") == stage, F.col("amount"))).alias(name) for name, stage in stages.items()]
     rows = function_rows(clean).withColumn("function_code", F.col("account_code"))
-    return rows.groupBy(*CELL).agg(*money, F.max("population").alias("population"))
+    return rows.groupBy(*CELL).agg(*money, F.max("population").alias("population"), F.max("entity").alias("entity"))
 
 
 def like_for_like_change(clean: DataFrame) -> DataFrame:
@@ -115,8 +115,9 @@ def indicator_values(clean: DataFrame, indicators: list[str]) -> DataFrame:
         "share": percent(F.col("paid"), budget, 2),
         "unprocessed": percent(F.col("unprocessed"), F.col("committed"), 1),
     }
-    wide = _cells(clean).select(*CELL, *[formulas[name].alias(name) for name in indicators])
-    return wide.unpivot(CELL, indicators, "indicator", "value").where("value is not null")
+    ids = [*CELL, "entity"]
+    wide = _cells(clean).select(*ids, *[formulas[name].alias(name) for name in indicators])
+    return wide.unpivot(ids, indicators, "indicator", "value").where("value is not null")
 
 
 def structural_patterns(clean: DataFrame, year_from: int, year_to: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Where each entity stands among all others in one year, measured against medians.
 
 A median hardly moves when a few declarations hold mistyped amounts, which
-would pull a mean far away.
+would pull a mean far away.  The lines are read once: what the comparisons
+go through several times is a checkpoint of one row per entity and function.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +54,7 @@ def comparable_execution(clean: DataFrame, year: int) -> DataFrame:
     ``pos`` 1 has the greatest.
     """
     totals = stage_totals(function_rows(clean, year), ["entity_code", "account_code"], EXECUTION_STAGES)
-    cells = totals.where("committed > 0 and paid is not null").withColumn("rate", percent(F.col("paid"), F.col("committed")))
+    cells = totals.where("committed > 0 and paid is not null").withColumn("rate", percent(F.col("paid"), F.col("committed"))).checkpoint()
     norms = cells.groupBy("account_code").agg(_median("rate").alias("norm"))
     weight = F.col("committed").cast("double")
     rates = (
@@ -76,7 +77,7 @@ def entity_findings(clean: DataFrame, year: int) -> DataFrame:
     ``pos`` counts from the lowest of the ``entities`` with a value.
     """
     own = clean.where(F.col("fiscal_year") == year)
-    values = indicator_values(own, ["rate", "per_capita", "share", "unprocessed"]).drop("fiscal_year")
+    values = indicator_values(own, ["rate", "per_capita", "share", "unprocessed"]).drop("fiscal_year").checkpoint()
     group = ["function_code", "indicator"]
     typical = values.groupBy(*group).agg(_median("value").alias("typical"), F.count("value").alias("entities"))
     points = _difference(F.col("value"), F.col("typical"))
@@ -86,7 +87,7 @@ def entity_findings(clean: DataFrame, year: int) -> DataFrame:
     # At most 100 functions per entity and indicator.
     greatest = F.max(F.abs("gap")).over(Window.partitionBy("entity_code", "indicator"))
     furthest = gaps.withColumn("greatest", greatest).where(F.abs("gap") >= F.col("greatest") - NO_DIFFERENCE)
-    found = ["function_code", "value", "typical", "gap", "pos", "entities"]
+    found = ["entity", "function_code", "value", "typical", "gap", "pos", "entities"]
     first = furthest.groupBy("entity_code", "indicator").agg(F.min_by(F.struct(*found), "function_code").alias("found"))
-    names = own.groupBy("entity_code").agg(F.max(short_entity_name(F.col("entity"), keep_state=True)).alias("name"))
-    return first.join(names, "entity_code").select("entity_code", "indicator", "name", *[f"found.{c}" for c in found])
+    name = short_entity_name(F.col("found.entity"), keep_state=True)
+    return first.select("entity_code", "indicator", name.alias("name"), *[f"found.{c}" for c in found[1:]])
