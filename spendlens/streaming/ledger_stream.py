@@ -19,6 +19,7 @@ from spendlens.operators.ledger import (
 )
 from spendlens.schema import LEDGER_COLUMNS
 from spendlens.sources.archives import STATUS_COLUMNS, scan_archives, skipped_records
+from spendlens.sources.ledger_store import read_ledger, unsorted_partitions, write_ledger
 from spendlens.streaming.triggers import apply_trigger
 
 
@@ -30,7 +31,8 @@ def _append(rows: DataFrame, ledger_dir: str, checkpoint_dir: str, processing_ti
         .option("checkpointLocation", checkpoint_dir)
         .option("path", ledger_dir)
     )
-    return apply_trigger(writer, processing_time).start()
+    with unsorted_partitions(rows.sparkSession):
+        return apply_trigger(writer, processing_time).start()
 
 
 def start_ledger_stream(
@@ -73,16 +75,13 @@ def read_archive_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def compact_streamed_ledger(spark: SparkSession, stream_dir: str, out_dir: str) -> DataFrame:
-    """Rewrite a streamed ledger as a compact, laid-out ledger dataset in ``out_dir``.
+    """Rewrite a streamed ledger as a compact ledger dataset in ``out_dir``.
 
     Every micro-batch of the file sink adds small files to each year folder.
-    This reads only what the sink committed (its metadata log) and writes it
-    with the batch ledger's layout (balanced tasks per year, rows clustered by
-    entity and function).
+    This reads only what the sink committed (its metadata log), many small
+    files per task, and writes it as a batch ledger, one file per task and year.
     The stream keeps appending to ``stream_dir``; run this on a schedule and
     point readers at ``out_dir``.  Returns the compacted ledger as read back.
     """
-    from spendlens.sources.ledger_store import read_ledger, write_ledger
-
     write_ledger(spark.read.parquet(stream_dir), out_dir)
     return read_ledger(spark, out_dir, LEDGER_COLUMNS)

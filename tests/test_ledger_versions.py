@@ -12,7 +12,7 @@ from spendlens.operators.ledger import load_expense_lines
 from spendlens.plans import indicators
 from spendlens.schema import LEDGER_COLUMNS, PAID
 from spendlens.sources import ledger_store
-from spendlens.sources.ledger_store import ledger_sql, outdated_folders, read_ledger, store_ledger, write_ledger
+from spendlens.sources.ledger_store import ledger_sql, outdated_folders, read_ledger, read_rows, store_ledger, write_ledger
 from tests.rows import WHEN, deliveries, expense_lines
 
 
@@ -89,3 +89,11 @@ def test_jobs_read_the_stored_ledger_by_year(spark, small_dir):
     assert "fiscal_year = 2022" in _partition_filters(rates)
     assert "expense_lines" not in rates._jdf.queryExecution().executedPlan().toString()
     assert not any("expense_lines" in name for name in rates.inputFiles())
+
+
+def test_rows_are_written_where_they_are(spark, scratch):
+    ledger = spark.range(0, 40, 1, 4).selectExpr("id AS line_no", "int(2020 + id % 2) AS fiscal_year", "string(-id) AS entity")
+    write_ledger(ledger, f"{scratch}/ledger")
+    files = read_rows(spark, f"{scratch}/ledger").groupBy(F.input_file_name().alias("file")).agg(F.collect_list("line_no").alias("lines")).collect()
+    assert len(files) == 8
+    assert all(row["lines"] == sorted(row["lines"]) for row in files)
