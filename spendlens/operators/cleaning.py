@@ -21,45 +21,53 @@ def current_filings(deliveries: DataFrame) -> DataFrame:
     return filed.join(current_deliveries(deliveries), "delivery_id", "left_semi")
 
 
-def clean_ledger(ledger: DataFrame, deliveries: DataFrame, keep_given: bool = False) -> DataFrame:
+def clean_ledger(ledger: DataFrame, deliveries: DataFrame, mark_repairs: bool = False) -> DataFrame:
     """Current declarations with entity, stage and account spellings repaired.
 
     Entity, state and year come from the filing log, the population is the
     greatest that any line of the delivery declares, and all spellings of an
-    account code carry one label, the most frequent.  With ``keep_given`` the
-    column ``given`` holds the texts before the repair.
+    account code carry one label, the most frequent.  With ``mark_repairs`` the
+    column ``repaired`` tells for each of :data:`REPAIRED` whether its text changed.
+
+    Each distinct text is repaired once.  The lines are shuffled once, by
+    delivery (one entity's year, some thousand lines at most); copies of a line
+    go and the filing's columns come there.
     """
     filings = current_filings(deliveries)
-    lines = ledger.select("delivery_id", "line_no", "entity", "population", "stage", "account", "amount")
-    lines = lines.withColumnRenamed("entity", "given_entity").join(filings.select("delivery_id"), "delivery_id", "left_semi")
-    people = lines.groupBy("delivery_id").agg(F.max("population").alias("population"))
-    filings = filings.join(people, "delivery_id")
-    repaired = (
-        lines.distinct()
-        .drop("population")
-        .withColumns({"repaired_stage": repaired_text(F.col("stage")), "repaired_account": repaired_text(F.col("account"))})
-        .withColumn("account_code", leading_code(F.col("repaired_account")))
-    )
-    # At most 100 functions, 100 rest lines and 100,000 subfunctions have a label.
-    labelled = repaired.join(F.broadcast(_code_labels(lines)), "account_code", "left").join(filings, "delivery_id")
-    clean = labelled.select(
-        "delivery_id", "line_no", "fiscal_year", "entity_code", "entity", "state", "population",
-        known_stage(F.col("repaired_stage")).alias("stage"),
-        "account_code",
-        _account_type(F.col("account"), F.col("account_code")).alias("account_type"),
-        F.coalesce("label", "repaired_account").alias("account"),
-        "amount",
-        F.struct(F.col("given_entity").alias("entity"), "stage", "account").alias("given"),
+    people = ledger.groupBy("delivery_id").agg(F.max("population").alias("population"))
+    stages = _texts(ledger, "stage").select("stage", known_stage(F.col("repaired")).alias("clean_stage"))
+    # Stages and accounts come from a list that all declarations share, so their spellings are few.
+    lines = ledger.join(F.broadcast(stages), "stage", "left").join(F.broadcast(_account_labels(ledger, filings)), "account", "left")
+    columns = ["delivery_id", "line_no", F.col("clean_stage").alias("stage"), "account_code", F.col("label").alias("account"), "amount"]
+    if mark_repairs:
+        changed = [~F.col("stage").eqNullSafe(F.col("clean_stage")), ~F.col("account").eqNullSafe(F.col("label"))]
+        columns += [F.col("entity").alias("given_entity"), changed[0].alias("stage_changed"), changed[1].alias("account_changed")]
+    lines = lines.select(*columns).repartition("delivery_id").distinct()
+    # Hashing the few filings spares a sort of all lines.
+    clean = lines.join(filings.join(people, "delivery_id").hint("shuffle_hash"), "delivery_id")
+    marks = F.struct((~F.col("given_entity").eqNullSafe(F.col("entity"))).alias("entity"), F.col("stage_changed").alias("stage"), F.col("account_changed").alias("account"))
+    return clean.withColumn("account_type", _account_type(F.col("account"), F.col("account_code"))).select(
+        *CLEAN_COLUMNS, *([marks.alias("repaired")] if mark_repairs else [])
     )
-    return clean if keep_given else clean.drop("given")
 
 
-def _code_labels(lines: DataFrame) -> DataFrame:
-    """The most frequent repaired text of every account code, ties by the greater text."""
-    texts = lines.groupBy("account").count().select(repaired_text(F.col("account")).alias("label"), "count")
-    coded = texts.withColumn("account_code", leading_code(F.col("label"))).where("account_code is not null")
-    totals = coded.groupBy("account_code", "label").agg(F.sum("count").alias("count"))
-    return totals.groupBy("account_code").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+def _texts(rows: DataFrame, column: str) -> DataFrame:
+    """Every distinct text of a column beside its repaired form."""
+    return rows.select(column).where(F.col(column).isNotNull()).distinct().withColumn("repaired", repaired_text(F.col(column)))
+
+
+def _account_labels(ledger: DataFrame, filings: DataFrame) -> DataFrame:
+    """Code and label of every account text in the lines of ``filings``.
+
+    The label of a code is its most frequent repaired text, ties going to the
+    greater one; a text without a code is its own label.
+    """
+    counts = ledger.where("account is not null").groupBy("delivery_id", "account").count().join(filings.select("delivery_id"), "delivery_id", "left_semi")
+    texts = counts.groupBy("account").agg(F.sum("count").alias("count")).withColumn("repaired", repaired_text(F.col("account")))
+    coded = texts.withColumn("account_code", leading_code(F.col("repaired"))).withColumn("group", F.coalesce("account_code", "repaired"))
+    totals = coded.withColumn("count", F.sum("count").over(Window.partitionBy("group", "repaired")))
+    usual = F.max(F.struct("count", "repaired")).over(Window.partitionBy("group"))["repaired"]
+    return totals.select("account", "account_code", F.when(F.col("account_code").isNull(), F.col("repaired")).otherwise(usual).alias("label"))
 
 
 def _account_type(account: Column, code: Column) -> Column:

@@ -21,10 +21,10 @@ log = logging.getLogger(__name__)
 
 def store_clean_ledger(lines: DataFrame, deliveries: DataFrame, out_dir: str) -> dict[str, int]:
     """Write the clean ledger by fiscal year; returns how many values were repaired per column."""
-    clean = cleaning.clean_ledger(typed_lines(lines), deliveries, keep_given=True)
+    clean = cleaning.clean_ledger(typed_lines(lines), deliveries, mark_repairs=True)
     repairs = Observation("repairs")
-    changed = lambda c: F.count_if(~F.col(c).eqNullSafe(F.col("given")[c])).alias(c)
-    write_ledger(clean.observe(repairs, *map(changed, cleaning.REPAIRED)).drop("given"), out_dir)
+    changed = lambda c: F.count_if(F.col("repaired")[c]).alias(c)
+    write_ledger(clean.observe(repairs, *map(changed, cleaning.REPAIRED)).drop("repaired"), out_dir)
     return repairs.get
 
 
