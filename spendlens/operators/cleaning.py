@@ -111,11 +111,13 @@ def figure_history(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     in_order = year.orderBy("valid_from")
     force = last.withColumns({"valid_to": F.lead("valid_from").over(in_order), "nth": F.row_number().over(in_order)})
 
-    lines = ledger.select("delivery_id", "line_no", "stage", "account", "amount").join(force.select("delivery_id"), "delivery_id", "left_semi").distinct()
-    repaired = lines.select(
-        "delivery_id", "amount", known_stage(repaired_text(F.col("stage"))).alias("stage"), leading_code(repaired_text(F.col("account"))).alias("function_code")
-    )
-    figures = stage_totals(repaired.where(F.length("function_code") == 2), ["delivery_id", "function_code"], EXECUTION_STAGES)
+    # Only committed and paid money of functions goes on, under short names, before lines are shuffled; the spellings are few.
+    label = known_stage(F.col("repaired"))
+    stages = _texts(ledger, "stage").select("stage", label.alias("known")).where(F.col("known").isin(*EXECUTION_STAGES.values()))
+    functions = _texts(ledger, "account").select("account", leading_code(F.col("repaired")).alias("function_code")).where(F.length("function_code") == 2)
+    lines = ledger.drop("function_code").join(F.broadcast(stages), "stage").join(F.broadcast(functions), "account")
+    lines = lines.select("delivery_id", "line_no", F.col("known").alias("stage"), "function_code", "amount").repartition("delivery_id").distinct()
+    figures = stage_totals(lines, ["delivery_id", "function_code"], EXECUTION_STAGES)
 
     # Numbered per entity-year, so that a state ends where the next delivery lacks the function.
     function = Window.partitionBy("entity_code", "fiscal_year", "function_code").orderBy("nth")

@@ -3,7 +3,7 @@
 import pytest
 
 from spendlens.operators import cleaning
-from spendlens.operators.ledger import typed_lines
+from spendlens.operators.ledger import load_expense_lines, typed_lines
 from spendlens.schema import PAID
 from tests import rows
 from tests.plans import large_tables, line_shuffles
@@ -22,3 +22,8 @@ def filed(spark):
 def test_clean_ledger(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(cleaning.clean_ledger(typed_lines(lines), filed)) == 1
+
+
+def test_figure_history(spark, lines, filed):
+    with large_tables(spark):
+        assert line_shuffles(cleaning.figure_history(load_expense_lines(lines), filed)) == 1
