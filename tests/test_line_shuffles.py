@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendlens.operators import cleaning
+from spendlens.operators import cleaning, comparisons
 from spendlens.operators.ledger import load_expense_lines, typed_lines
 from spendlens.schema import PAID
 from tests import rows
@@ -27,3 +27,8 @@ def test_clean_ledger(spark, lines, filed):
 def test_figure_history(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(cleaning.figure_history(load_expense_lines(lines), filed)) == 1
+
+
+def test_suspect_amounts(spark, lines, filed):
+    with large_tables(spark):
+        assert line_shuffles(comparisons.suspect_amounts(cleaning.clean_ledger(typed_lines(lines), filed), 100)) == 1
