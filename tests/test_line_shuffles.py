@@ -32,3 +32,8 @@ def test_figure_history(spark, lines, filed):
 def test_suspect_amounts(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(comparisons.suspect_amounts(cleaning.clean_ledger(typed_lines(lines), filed), 100)) == 1
+
+
+def test_function_balance_check(spark, lines, filed):
+    with large_tables(spark):
+        assert line_shuffles(cleaning.function_balance_check(cleaning.clean_ledger(typed_lines(lines), filed))) == 1
