@@ -92,11 +92,11 @@ def current_declarations(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Ledger rows of each entity-year's latest accepted delivery, one per (delivery_id, line_no).
 
     Lines repeated under one (delivery_id, line_no) are identical copies, so
-    ``distinct`` keeps one of each with a hash aggregate that combines copies
-    before its shuffle.
+    ``distinct`` keeps one of each.  A delivery's lines, some thousand at most,
+    meet in one task, which finds both: the join and ``distinct`` share a shuffle.
     """
     current = ledger.join(current_deliveries(deliveries), on="delivery_id", how="left_semi")
-    return current.distinct()
+    return current.repartition("delivery_id").distinct()
 
 
 def merge_current_declarations(new_rows: DataFrame, deliveries: DataFrame, store_path: str) -> DataFrame:

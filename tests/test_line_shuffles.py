@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendlens.operators import cleaning, comparisons
+from spendlens.operators import cleaning, comparisons, deliveries
 from spendlens.operators.ledger import load_expense_lines, typed_lines
 from spendlens.schema import PAID
 from tests import rows
@@ -34,6 +34,11 @@ def test_suspect_amounts(spark, lines, filed):
         assert line_shuffles(comparisons.suspect_amounts(cleaning.clean_ledger(typed_lines(lines), filed), 100)) == 1
 
 
+def test_current_declarations(spark, lines, filed):
+    with large_tables(spark):
+        assert line_shuffles(deliveries.current_declarations(typed_lines(lines), filed)) == 1
+
+
 def test_function_balance_check(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(cleaning.function_balance_check(cleaning.clean_ledger(typed_lines(lines), filed))) == 1
