@@ -69,14 +69,14 @@ def repeated_keys_report(expense_lines: DataFrame) -> DataFrame:
     once.  ``amounts_differ`` tells whether the parsed amounts disagree, a
     NULL amount counting as a value of its own; copies carry the same amount,
     so min, max and the NULL count over all rows answer it without removing
-    copies first.  Spark plans the one distinct count as two combinable
-    aggregates (per line, then per key), so a delivery or key holding a large
-    share of all rows is reduced before each shuffle.
+    copies first.  The rows are shuffled once, by delivery: both steps of the
+    distinct count (per line, then per key) run where a delivery's lines,
+    some thousand at most, have met.
     """
     values = expense_lines.select(
         "delivery_id", "line_no", "stage", "account", parse_amount(F.col("amount")).alias("value")
     )
-    grouped = values.groupBy("delivery_id", "stage", "account").agg(
+    grouped = values.repartition("delivery_id").groupBy("delivery_id", "stage", "account").agg(
         F.count_distinct("line_no").alias("lines"),
         F.count(F.lit(1)).alias("rows"),
         F.count("value").alias("n_values"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendlens.operators import cleaning, comparisons, deliveries
+from spendlens.operators import cleaning, comparisons, deliveries, validation
 from spendlens.operators.ledger import load_expense_lines, typed_lines
 from spendlens.schema import PAID
 from tests import rows
@@ -39,6 +39,11 @@ def test_current_declarations(spark, lines, filed):
         assert line_shuffles(deliveries.current_declarations(typed_lines(lines), filed)) == 1
 
 
+def test_repeated_keys_report(spark, lines):
+    with large_tables(spark):
+        assert line_shuffles(validation.repeated_keys_report(lines)) == 1
+
+
 def test_function_balance_check(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(cleaning.function_balance_check(cleaning.clean_ledger(typed_lines(lines), filed))) == 1
