@@ -31,9 +31,10 @@ def audit_loaded_lines(archives: DataFrame, records: DataFrame, expense_lines: D
     delivery = archives.select("delivery_id", F.col("path").alias("archive_path"))
     readable = member_statuses(records).where("status = 'read'").select("archive_path").distinct().join(delivery, "archive_path")
     side = lambda code: F.struct(*(composed(F.nullif(F.col(c), F.lit(""))).alias(c) for c in TEXTS), code.alias("entity_code"))
-    filed = scanned_rows(records).join(delivery, "archive_path").select("delivery_id", "line_no", side(parse_digits(F.col("entity_code"))).alias("filed"))
-    loaded = expense_lines.join(readable.select("delivery_id"), "delivery_id", "left_semi")
-    loaded = loaded.select("delivery_id", "line_no", *FIELDS).distinct().select("delivery_id", "line_no", side(F.col("entity_code")).alias("loaded"))
+    filed = scanned_rows(records).join(F.broadcast(delivery), "archive_path").select("delivery_id", "line_no", side(parse_digits(F.col("entity_code"))).alias("filed"))
+    # Files are few beside lines; sent to every task, they leave only the lines to compare to shuffle, once for copies and join.
+    loaded = expense_lines.join(F.broadcast(readable.select("delivery_id")), "delivery_id", "left_semi")
+    loaded = loaded.select("delivery_id", "line_no", side(F.col("entity_code")).alias("loaded")).repartition("delivery_id", "line_no").distinct()
     both = filed.join(loaded, ["delivery_id", "line_no"], "full_outer")
     present = F.col("filed").isNotNull() & F.col("loaded").isNotNull()
     differing = F.filter(

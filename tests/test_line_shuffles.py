@@ -2,9 +2,10 @@
 
 import pytest
 
-from spendlens.operators import cleaning, comparisons, deliveries, validation
+from spendlens.operators import audit, cleaning, comparisons, deliveries, validation
 from spendlens.operators.ledger import load_expense_lines, typed_lines
 from spendlens.schema import PAID
+from spendlens.sources.archives import RECORD_SCHEMA
 from tests import rows
 from tests.plans import large_tables, line_shuffles
 
@@ -47,3 +48,10 @@ def test_repeated_keys_report(spark, lines):
 def test_function_balance_check(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(cleaning.function_balance_check(cleaning.clean_ledger(typed_lines(lines), filed))) == 1
+
+
+def test_audit_shuffles_each_side_once(spark, lines):
+    files = spark.createDataFrame([(1, "raw/2020/1.zip")], "delivery_id long, path string")
+    records = spark.createDataFrame([], RECORD_SCHEMA)
+    with large_tables(spark):
+        assert line_shuffles(audit.audit_loaded_lines(files, records, lines)) == 2
