@@ -15,6 +15,8 @@ STARTS = 5
 def spending_profiles(clean: DataFrame, year: int) -> DataFrame:
     """Per entity with paid money, the share of every function code found that year, in code order."""
     rows = function_rows(clean).where((F.col("stage") == PAID) & (F.col("fiscal_year") == year))
+    # Summed and stored first, so that the lines are read once for the codes and the profiles.
+    rows = rows.groupBy("entity_code", "account_code").agg(F.sum("amount").cast("decimal(28,2)").alias("amount")).checkpoint()
     # At most 100 function codes.
     codes = sorted(row["account_code"] for row in rows.select("account_code").distinct().collect())
     on = lambda code: F.coalesce(F.sum(F.when(F.col("account_code") == code, F.col("amount"))), F.lit(0))

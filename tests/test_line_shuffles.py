@@ -4,6 +4,7 @@ import pytest
 
 from spendlens.operators import audit, cleaning, comparisons, deliveries, validation
 from spendlens.operators.ledger import load_expense_lines, typed_lines
+from spendlens.operators.peer_groups import spending_profiles
 from spendlens.schema import PAID
 from spendlens.sources.archives import RECORD_SCHEMA
 from tests import rows
@@ -55,3 +56,8 @@ def test_audit_shuffles_each_side_once(spark, lines):
     records = spark.createDataFrame([], RECORD_SCHEMA)
     with large_tables(spark):
         assert line_shuffles(audit.audit_loaded_lines(files, records, lines)) == 2
+
+
+def test_spending_profiles_read_the_lines_before(spark, lines, filed):
+    with large_tables(spark):
+        assert line_shuffles(spending_profiles(cleaning.clean_ledger(typed_lines(lines), filed), 2020)) == 0
