@@ -78,10 +78,10 @@ def compact_streamed_ledger(spark: SparkSession, stream_dir: str, out_dir: str)
     """Rewrite a streamed ledger as a compact ledger dataset in ``out_dir``.
 
     Every micro-batch of the file sink adds small files to each year folder.
-    This reads only what the sink committed (its metadata log), many small
-    files per task, and writes it as a batch ledger, one file per task and year.
+    This reads only what the sink committed (its metadata log), brings each
+    year's rows together in few tasks and writes them as a batch ledger.
     The stream keeps appending to ``stream_dir``; run this on a schedule and
     point readers at ``out_dir``.  Returns the compacted ledger as read back.
     """
-    write_ledger(spark.read.parquet(stream_dir), out_dir)
+    write_ledger(spark.read.parquet(stream_dir).hint("rebalance", "fiscal_year"), out_dir)
     return read_ledger(spark, out_dir, LEDGER_COLUMNS)
