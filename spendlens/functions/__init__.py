@@ -12,11 +12,13 @@ from spendlens.functions.accounts import (
     function_code_of,
 )
 from spendlens.functions.names import matches_focus, short_entity_name
-from spendlens.functions.numbers import parse_amount, parse_digits, percent, round_half_away
+from spendlens.functions.numbers import amount_of, amount_text, parse_amount, parse_digits, percent, round_half_away
 
 __all__ = [
     "account_code",
     "account_type_of",
+    "amount_of",
+    "amount_text",
     "function_code_of",
     "classify_account",
     "function_code",
