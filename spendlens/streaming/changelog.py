@@ -43,22 +43,25 @@ def _number(path: str) -> int:
     return int(path.rsplit("=", 1)[1])
 
 
-def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> None:
+def compact_changelog(
+    spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType, merged: Callable[..., DataFrame] | None = None
+) -> None:
     """Write the current value of every group as one snapshot, so that readers skip older batches.
 
     The snapshot ``<dir>/upto=<n>`` stands for all batches up to ``n``.  It may
     be taken while the stream runs.  The batches it replaces are no longer
-    read and may be archived.
+    read and may be archived.  ``merged`` makes one row per group of the log, by
+    default :func:`latest_rows`.
     """
     batches = committed_batches(spark, out_dir)
     snapshots = committed_batches(spark, out_dir, "upto")
     last = max(map(_number, batches), default=-1)
     if last > max(map(_number, snapshots), default=-1):
-        latest_rows(spark, out_dir, keys, schema, last).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/upto={last}")
+        (merged or latest_rows)(spark, out_dir, keys, schema, last).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/upto={last}")
 
 
-def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType, last: int | None = None) -> DataFrame:
-    """The current value of every group: its row from the latest committed batch, up to batch ``last`` if given.
+def logged_rows(spark: SparkSession, out_dir: str, schema: T.StructType, last: int | None = None) -> DataFrame:
+    """Every row of the committed batches with its ``batch_id``, up to batch ``last`` if given.
 
     Only the latest snapshot of :func:`compact_changelog` and the batches after it are read.
     """
@@ -72,6 +75,12 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], schema: T.St
         ).parquet(*paths)
     if snapshot is not None:
         changes = changes.unionByName(spark.read.schema(schema).parquet(snapshot).withColumn("batch_id", F.lit(done).cast("bigint")))
+    return changes
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType, last: int | None = None) -> DataFrame:
+    """The current value of every group: its row from the latest committed batch, up to batch ``last`` if given."""
+    changes = logged_rows(spark, out_dir, schema, last)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col("v").getField(v).alias(v) for v in values])

@@ -93,3 +93,22 @@ def test_archive_stream_equals_batch_ingest(spark, scratch):
     batch = ingest_archives(archives, os.path.join(scratch, "batch"))
     assert same_rows(read_archive_ledger(spark, ledger), batch.ledger)
     assert same_rows(read_archive_report(spark, ledger), batch.skipped)
+
+
+def test_execution_rates_need_no_operator_state(spark, scratch):
+    """Made-up lines in two runs: sums add up, also after they are compacted, and executors keep no groups between batches."""
+    from spendlens.schema import COMMITTED, PAID
+    from spendlens.streaming.execution import compact_execution_rates
+    from tests.rows import expense_lines
+
+    out, checkpoint, landing = (os.path.join(scratch, name) for name in ("rates", "ck", "landing"))
+    for run, (committed, paid) in enumerate([("100,00", "10,00"), ("100,00", "40,00")]):
+        lines = [("X", "2020", "10", COMMITTED, "10 - Saúde", committed), ("X", "2020", "10", PAID, "10 - Saúde", paid)]
+        expense_lines(spark, lines).write.parquet(os.path.join(landing, str(run)))
+        stream = spark.readStream.schema(EXPENSE_LINES_SCHEMA).parquet(os.path.join(landing, "*", "*.parquet"))
+        start_execution_rate_stream(stream, out, checkpoint).awaitTermination()
+    rates = lambda: [(str(r["committed"]), str(r["paid"]), r["rate"]) for r in read_execution_rates(spark, out).collect()]
+    assert rates() == [("200.00", "50.00", 25.0)]
+    compact_execution_rates(spark, out)
+    assert rates() == [("200.00", "50.00", 25.0)]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
