@@ -5,8 +5,13 @@ lateness (there is no watermark), and a repeated event is recognised by its
 ``delivery_id`` through deduplication state in the checkpoint.  State grows
 with the number of distinct deliveries, one small entry per filed
 declaration, and should use the RocksDB state store provider at scale.
+It lies in :data:`STATE_PARTITIONS` parts at most: every micro-batch opens and saves
+each of them and reports on it to Spark's driver, however few events arrived.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlens.streaming.changelog import changelog_sink, latest_rows
 from spendlens.streaming.triggers import apply_trigger
 
+STATE_PARTITIONS = 24
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("fiscal_year", T.IntegerType()),
@@ -25,6 +31,18 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream that first starts within this block keeps its state in :data:`STATE_PARTITIONS` parts at most."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_reporting_progress(
     deliveries: DataFrame, out_dir: str, checkpoint_dir: str, processing_time: str | None = None
 ) -> StreamingQuery:
@@ -39,7 +57,8 @@ def start_reporting_progress(
         .foreachBatch(changelog_sink(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return apply_trigger(writer, processing_time).start()
+    with _state_partitions(deliveries.sparkSession):
+        return apply_trigger(writer, processing_time).start()
 
 
 def read_reporting_progress(spark: SparkSession, out_dir: str) -> DataFrame:

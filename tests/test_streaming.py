@@ -112,3 +112,21 @@ def test_execution_rates_need_no_operator_state(spark, scratch):
     compact_execution_rates(spark, out)
     assert rates() == [("200.00", "50.00", 25.0)]
     assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+def test_reporting_progress_state_has_few_parts(spark, scratch):
+    """One made-up filing, in a session that shuffles into many partitions."""
+    from spendlens.streaming.progress import STATE_PARTITIONS
+    from tests.rows import WHEN, deliveries
+
+    landing, checkpoint, key = os.path.join(scratch, "landing"), os.path.join(scratch, "ck"), "spark.sql.shuffle.partitions"
+    deliveries(spark, [(1, 7, 2020, "original", "accepted", WHEN)]).write.parquet(landing)
+    before = spark.conf.get(key)
+    spark.conf.set(key, 2 * STATE_PARTITIONS)
+    try:
+        start_reporting_progress(spark.readStream.schema(DELIVERIES_SCHEMA).parquet(landing), os.path.join(scratch, "out"), checkpoint).awaitTermination()
+        assert spark.conf.get(key) == str(2 * STATE_PARTITIONS)
+    finally:
+        spark.conf.set(key, before)
+    parts = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(parts) == STATE_PARTITIONS
