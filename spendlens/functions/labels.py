@@ -14,11 +14,12 @@ STAGES = (COMMITTED, LIQUIDATED, PAID, UNPROCESSED, PROCESSED)
 _LEADING_CODE = r"^([0-9]{2}(?:\.[0-9]{3})?|[Ff][Uu][0-9]{2})(?: ?-|\z)"
 
 
-def composed(text: Column) -> Column:
+def composed(text: Column, in_place: bool = False) -> Column:
     """``text`` in Unicode form NFC.
 
     Spark has no function for Unicode normalisation, so it runs in Python,
-    once for each distinct text of an Arrow batch.
+    once for each distinct text of an Arrow batch.  With ``in_place`` no filter
+    on the result makes it run earlier, on rows that are not distinct yet.
     """
 
     @F.arrow_udf("string")
@@ -26,12 +27,13 @@ def composed(text: Column) -> Column:
         coded = texts.dictionary_encode()
         return pa.array([normalize("NFC", t) for t in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
-    return compose(text)
+    # Spark moves filters below deterministic columns only.
+    return (compose.asNondeterministic() if in_place else compose)(text)
 
 
 def repaired_text(text: Column) -> Column:
-    """``text`` in Unicode form NFC, white space runs as one space, ends trimmed."""
-    return F.btrim(F.regexp_replace(composed(text), r"[ \t\r\n]+", " "))
+    """``text`` in Unicode form NFC, white space runs as one space, ends trimmed; meant for distinct texts."""
+    return F.btrim(F.regexp_replace(composed(text, in_place=True), r"[ \t\r\n]+", " "))
 
 
 def known_stage(repaired: Column) -> Column:
