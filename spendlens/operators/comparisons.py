@@ -79,17 +79,21 @@ def suspect_amounts(clean: DataFrame, factor: int = 100) -> DataFrame:
     """Totals at least ``factor`` times above or below what the entity declares for the account in other years.
 
     ``usual`` is the median of the other years' totals, of which there must be
-    two; only totals above zero count.
+    two; only totals above zero count.  A year's total comes from one delivery,
+    whose lines have met already, so only totals are shuffled, once, by entity.
     """
     key = ["entity_code", "account_code", "stage"]
     totals = (
         clean.where("account_code is not null and stage is not null")
-        .groupBy(*key, "fiscal_year")
-        .agg(F.sum("amount").cast("decimal(28,2)").alias("total"), F.max("delivery_id").alias("delivery_id"))
+        .groupBy("delivery_id", *key, "fiscal_year")
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("total"))
         .where("total > 0")
+        .repartition("entity_code")
     )
     # One row per fiscal year in each list.
-    series = totals.groupBy(*key).agg(F.collect_list(F.struct("fiscal_year", "total", "delivery_id")).alias("years")).where(F.size("years") > 2)
+    series = totals.groupBy(*key).agg(F.collect_list(F.struct("total", "fiscal_year", "delivery_id")).alias("years")).where(F.size("years") > 2)
+    # A median lies between the least and the greatest total, so most series hold nothing to compare.
+    series = series.where(F.array_max("years")["total"] >= factor * F.array_min("years")["total"])
     one = series.select(*key, "years", F.explode("years").alias("one")).select(*key, "years", "one.*")
     others = F.array_sort(F.transform(F.filter("years", lambda y: y["fiscal_year"] != F.col("fiscal_year")), lambda y: y["total"]))
     middle = lambda i: F.element_at("others", i.cast("int"))

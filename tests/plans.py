@@ -18,5 +18,11 @@ def large_tables(spark):
 
 def line_shuffles(df) -> int:
     """How many shuffles of the plan carry single declaration lines, known by their ``line_no``."""
+    return shuffles_with(df, "line_no")
+
+
+def shuffles_with(df, *columns: str) -> int:
+    """How many shuffles of the plan carry all these columns."""
     plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bline_no#", plan))
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)", plan)
+    return sum(all(re.search(rf"\b{column}#", names) for column in columns) for names in carried)

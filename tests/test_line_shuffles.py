@@ -8,7 +8,7 @@ from spendlens.operators.peer_groups import spending_profiles
 from spendlens.schema import PAID
 from spendlens.sources.archives import RECORD_SCHEMA
 from tests import rows
-from tests.plans import large_tables, line_shuffles
+from tests.plans import large_tables, line_shuffles, shuffles_with
 
 
 @pytest.fixture
@@ -36,6 +36,12 @@ def test_suspect_amounts(spark, lines, filed):
         assert line_shuffles(comparisons.suspect_amounts(cleaning.clean_ledger(typed_lines(lines), filed), 100)) == 1
 
 
+def test_suspect_amounts_shuffles_totals_once(spark, lines, filed):
+    with large_tables(spark):
+        suspects = comparisons.suspect_amounts(cleaning.clean_ledger(typed_lines(lines), filed), 100)
+        assert shuffles_with(suspects, "entity_code", "account_code") == 1
+
+
 def test_current_declarations(spark, lines, filed):
     with large_tables(spark):
         assert line_shuffles(deliveries.current_declarations(typed_lines(lines), filed)) == 1
